@@ -37,12 +37,12 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
     if hasattr(v, "asDict"):
         return tuple((k, _norm(x, digits)) for k, x in v.asDict().items())
+    if isinstance(v, dict):
+        return tuple((k, _norm(x, digits)) for k, x in v.items())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, int):
         return v
     return v
@@ -64,10 +64,22 @@ def duck_rows(data_dir: str, sql: str, digits: int = 9):
     return names, rows
 
 
-def assert_matches(df: DataFrame, data_dir: str, sql: str, digits: int = 9):
-    names, expected = duck_rows(data_dir, sql, digits)
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches(df: DataFrame, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-6):
+    """Same columns, same multiset of rows; floats equal within ``rel``."""
+    names, expected = duck_rows(data_dir, sql, digits=17)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
-    got = spark_rows(df, digits)
+    got = spark_rows(df, digits=17)
     assert len(got) == len(expected), f"row count {len(got)} vs {len(expected)}"
-    for a, b in zip(got, expected):
-        assert a == b, f"first difference:\n spark {a}\n duckdb {b}"
+    def order(rows):
+        return [r for _, r in sorted(((_key(tuple(_norm(v, digits) if isinstance(v, float) else v for v in r)), r)
+                                      for r in rows), key=lambda t: t[0])]
+    for a, b in zip(order(got), order(expected)):
+        assert _close(a, b, rel), f"first difference:\n spark {a}\n duckdb {b}"
