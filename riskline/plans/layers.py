@@ -114,6 +114,11 @@ def gold_table(spark: SparkSession, data_dir: str, with_row_id: bool = False) ->
     return df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a completed write (a ``_SUCCESS`` marker) exists at ``path``."""
+    return _exists(spark, path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
