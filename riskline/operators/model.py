@@ -58,11 +58,12 @@ def score(df: DataFrame, model: PipelineModel, spec: FeatureSpec, features: list
     """Add the positive-class probability; ``keep`` columns are carried through, and
     ``with_inputs`` adds the filled input vector as ``inputs`` (array<double>)."""
     names = features or spec.columns
-    kept = [F.col(f"`{c}`") for c in keep]
+    # Kept columns travel under private names so they cannot clash with the model's outputs.
+    kept = [F.col(f"`{c}`").alias(f"_keep{i}") for i, c in enumerate(keep)]
     ready = df.select(*kept, *_inputs(spec, names))
     scored = model.transform(ready)
     extra = [F.array(*[F.col(f"_f{i}") for i in range(len(names))]).alias("inputs")] if with_inputs else []
-    return scored.select(*[F.col(f"`{c}`") for c in keep], *extra,
+    return scored.select(*[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)], *extra,
                          vector_to_array(F.col("probability")).getItem(1).alias(output))
 
 
