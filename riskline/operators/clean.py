@@ -43,8 +43,10 @@ def approx_medians(df: DataFrame, cols: list[str], rel_error: float = config.MED
 
 
 def median_values(df: DataFrame, cols: list[str], rel_error: float = config.MEDIAN_RELATIVE_ERROR) -> dict[str, float | None]:
-    """Approximate medians as a small dict (one scalar per column) for use as fill values."""
-    return {r["column"]: r["median"] for r in approx_medians(df, cols, rel_error).collect()}
+    """Medians as a small dict (one scalar per column) for use as fill values: the
+    sketch within ``rel_error`` in rank, or the exact lower median when ``rel_error`` is 0."""
+    table = exact_lower_medians(df, cols) if rel_error == 0 else approx_medians(df, cols, rel_error)
+    return {r["column"]: r["median"] for r in table.collect()}
 
 
 def exact_lower_medians(df: DataFrame, cols: list[str], buckets: int = 1024,

@@ -42,6 +42,18 @@ def validate_lines(capture: DataFrame) -> DataFrame:
         vectors.output_probability(F.col("capture_data")).alias("probability"))
 
 
+def validate_vectors(df: DataFrame, col: str, width: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows on a CSV vector column into valid rows (with the parsed ``values``)
+    and rejected rows (with a ``reason``). With ``width``, a vector of another length is
+    rejected as ``wrong_width``."""
+    reason = vectors.rejection_reason(F.col(col))
+    if width is not None:
+        reason = F.coalesce(reason, F.when(vectors.token_count(F.col(col)) != F.lit(width), F.lit("wrong_width")))
+    checked = df.withColumn("reason", reason)
+    valid = checked.where(F.col("reason").isNull()).drop("reason").withColumn("values", vectors.parse_vector(F.col(col)))
+    return valid, checked.where(F.col("reason").isNotNull())
+
+
 def accepted_lines(capture: DataFrame, jsonl_only: bool = True) -> DataFrame:
     """Valid lines of finished capture files, as typed feature vectors."""
     lines = capture.where(is_jsonl()) if jsonl_only else capture

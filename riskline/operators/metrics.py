@@ -102,3 +102,17 @@ def metric_report(auc: Column, recall: Column, precision: Column) -> Column:
     def rec(v: Column) -> Column:
         return F.struct(v.cast("double").alias("value"), F.lit("NaN").alias("standard_deviation"))
     return F.struct(rec(auc).alias("auc"), rec(recall).alias("recall"), rec(precision).alias("precision"))
+
+
+def prediction_parity(paired: DataFrame, a: str, b: str, tol: float = config.PARITY_TOLERANCE,
+                      match: str = "match") -> DataFrame:
+    """Mark rows where both scores exist and differ by less than ``tol`` (strict), and
+    count them: returns the marked rows and a one-row summary."""
+    marked = paired.withColumn(match, F.coalesce(F.abs(F.col(a) - F.col(b)) < F.lit(tol), F.lit(False)))
+    summary = marked.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(match)).alias("n_match"))
+    return marked, summary.withColumn("match_rate", F.try_divide(F.col("n_match").cast("double"), F.col("n_rows")))
+
+
+def latency_summary(log: DataFrame, path_col: str = "scorer", ms_col: str = "latency_ms") -> DataFrame:
+    """Requests and mean latency per scoring path of a request log."""
+    return log.groupBy(path_col).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(ms_col).alias("mean_latency_ms"))

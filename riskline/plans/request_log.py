@@ -17,9 +17,6 @@ from riskline.operators import metrics
 from riskline.session import work_path
 from riskline.sources import report, tables
 
-_SIDE_FIELDS = ("probability", "http_status", "latency_ms", "model_version")
-
-
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log with exact repeats removed (one row per request and path)."""
     return tables.read_raw(spark, data_dir, "prediction_log").dropDuplicates(["request_id", "scorer"])
@@ -40,19 +37,22 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_paths(log: DataFrame) -> DataFrame:
     """One row per request with each path's fields side by side (NULL where a path is
-    absent); de-duplication and pairing happen in one aggregate on the request id."""
-    def side(name: str):
-        s = F.when(F.col("scorer") == F.lit(name), F.struct(*[F.col(f) for f in _SIDE_FIELDS]))
-        return F.first(s, ignorenulls=True).alias(name)
-    paired = log.groupBy("request_id").agg(side(config.ENDPOINT), side(config.API))
-    e, a = F.col(config.ENDPOINT), F.col(config.API)
-    return paired.select(
-        "request_id",
-        e["probability"].alias("endpoint_probability"), e["http_status"].alias("endpoint_status"),
-        e["latency_ms"].alias("endpoint_latency_ms"), e["model_version"].alias("endpoint_version"),
-        a["probability"].alias("api_probability"), a["http_status"].alias("api_status"),
-        a["latency_ms"].alias("api_latency_ms"), a["model_version"].alias("api_version"),
-        F.abs(e["probability"] - a["probability"]).alias("abs_diff"))
+    absent); de-duplication and pairing happen in one aggregate on the request id.
+
+    Repeated rows of a (request, path) pair are exact copies, so any aggregate of one
+    path's field returns that field; one aggregate per field keeps the plan a hash
+    aggregate, and fields a caller does not use are pruned from it.
+    """
+    def side(name: str, field: str):
+        return F.max(F.when(F.col("scorer") == F.lit(name), F.col(field)))
+    out = log.groupBy("request_id").agg(*[
+        side(name, field).alias(f"{prefix}_{alias}")
+        for name, prefix in ((config.ENDPOINT, "endpoint"), (config.API, "api"))
+        for field, alias in (("probability", "probability"), ("http_status", "status"),
+                             ("latency_ms", "latency_ms"), ("model_version", "version"))])
+    return out.withColumn("abs_diff", F.abs(F.col("endpoint_probability") - F.col("api_probability"))).select(
+        "request_id", "endpoint_probability", "endpoint_status", "endpoint_latency_ms", "endpoint_version",
+        "api_probability", "api_status", "api_latency_ms", "api_version", "abs_diff")
 
 
 def _match(tol: float = config.PARITY_TOLERANCE):

@@ -206,3 +206,27 @@ def test_baseline_document_round_trip(spark, tmp_path):
     baseline.write_baseline(prof, path, "b1", "2025-01-01 00:00:00")
     entries = baseline.feature_list(baseline.read_baseline(spark, path)).orderBy("position").collect()
     assert [e["name"] for e in entries] == ["a", "b"] and not entries[0]["numeric"] and entries[1]["mean"] == 2.0
+
+
+def test_exact_imputation_mode(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
+    filled = clean.impute_median(df, ["x"], rel_error=0).collect()
+    assert filled[-1]["x"] == 2.0
+
+
+def test_validate_vectors_width(spark):
+    # Request payloads invented for the test.
+    df = spark.createDataFrame([("1,2",), ("1,2,3",), ("a,b",)], "d string")
+    valid, rejected = drift.validate_vectors(df, "d", width=2)
+    assert [r["values"] for r in valid.collect()] == [[1.0, 2.0]]
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_token", "wrong_width"]
+
+
+def test_parity_and_latency_operators(spark):
+    paired = spark.createDataFrame([(0.1, 0.10001), (0.2, 0.3), (None, 0.3)], "a double, b double")
+    marked, summary = metrics.prediction_parity(paired, "a", "b")
+    assert [r["match"] for r in marked.collect()] == [True, False, False]
+    assert summary.first()["n_match"] == 1
+    log = spark.createDataFrame([("endpoint", 100.0), ("endpoint", 200.0), ("api", 600.0)], "scorer string, latency_ms double")
+    got = {r["scorer"]: r["mean_latency_ms"] for r in metrics.latency_summary(log).collect()}
+    assert got == {"endpoint": 150.0, "api": 600.0}
