@@ -21,10 +21,20 @@ from riskline.operators.encode import FeatureSpec
 VECTOR = "_features"
 
 
+# Training rows per partition: tree statistics are aggregated per partition, so
+# partitions are sized from the data, with at least one per core.
+ROWS_PER_PARTITION = 200_000
+
+
+def _class_counts(df: DataFrame, label: str) -> tuple[int, int]:
+    row = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
+    return row["p"], row["n"]
+
+
 def class_weight(df: DataFrame, label: str = config.LABEL) -> float:
     """Negatives / positives of the given rows (1.0 if there are no positives)."""
-    row = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
-    return float(row["n"]) / row["p"] if row["p"] else 1.0
+    p, n = _class_counts(df, label)
+    return float(n) / p if p else 1.0
 
 
 def _inputs(spec: FeatureSpec, names: list[str]) -> list:
@@ -40,10 +50,12 @@ def train(df: DataFrame, spec: FeatureSpec, features: list[str] | None = None,
     and no early stop. The input should be encoded with ``spec`` (missing values are
     filled from the spec here)."""
     names = features or spec.columns
-    weight = pos_weight if pos_weight is not None else class_weight(df, spec.label)
+    positives, negatives = _class_counts(df, spec.label)
+    weight = pos_weight if pos_weight is not None else (float(negatives) / positives if positives else 1.0)
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-(positives + negatives) // ROWS_PER_PARTITION))
     rows = df.select(F.col(spec.label).cast("double").alias("_label"), *_inputs(spec, names)) \
         .withColumn("_weight", F.when(F.col("_label") == 1.0, F.lit(weight)).otherwise(F.lit(1.0)))
-    rows = rows.persist()
+    rows = rows.repartition(parts).persist()
     assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(names))], outputCol=VECTOR)
     gbt = GBTClassifier(featuresCol=VECTOR, labelCol="_label", weightCol="_weight", maxDepth=max_depth,
                         stepSize=step, maxIter=rounds, lossType="logistic", seed=seed, checkpointInterval=10,
