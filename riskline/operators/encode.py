@@ -154,10 +154,10 @@ def model_columns(spec: FeatureSpec, features: list[str] | None = None) -> list[
             for n in names]
 
 
-def save_spec(spark: SparkSession, spec: FeatureSpec, path: str) -> str:
+def save_spec(spark: SparkSession, spec: FeatureSpec, path: str, mode: str = "errorifexists") -> str:
     """Persist the spec as one JSON text file (written through Spark, so any shared
     file system works)."""
-    spark.createDataFrame([(spec.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(spec.to_json(),)], "value string").coalesce(1).write.mode(mode).text(path)
     return path
 
 

@@ -80,13 +80,16 @@ def score(df: DataFrame, model: PipelineModel, spec: FeatureSpec, features: list
 
 
 def save_model(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str,
-               features: list[str] | None = None) -> str:
-    """Save the fitted pipeline and its spec (and the input feature list) together."""
-    model.write().overwrite().save(f"{path}/model")
-    encode.save_spec(spark, spec, f"{path}/spec")
+               features: list[str] | None = None, overwrite: bool = False) -> str:
+    """Save the fitted pipeline and its spec (and the input feature list) together.
+    An existing model at ``path`` is an error unless ``overwrite`` is set."""
+    writer = model.write().overwrite() if overwrite else model.write()
+    writer.save(f"{path}/model")
+    mode = "overwrite" if overwrite else "errorifexists"
+    encode.save_spec(spark, spec, f"{path}/spec", mode)
     names = features or spec.columns
     spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string") \
-        .coalesce(1).write.mode("overwrite").json(f"{path}/inputs")
+        .coalesce(1).write.mode(mode).json(f"{path}/inputs")
     return path
 
 

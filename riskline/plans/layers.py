@@ -58,14 +58,14 @@ def gold_path(spark: SparkSession, data_dir: str) -> str:
 def bronze_to_silver_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw applicant table and write the silver applicant table."""
     path, _ = silver_paths(spark, data_dir)
-    tables.write_table(clean_applications(tables.read_raw(spark, data_dir, "applications")), path)
+    tables.write_table(clean_applications(tables.read_raw(spark, data_dir, "applications")), path, mode="overwrite")
     return tables.read_table(spark, path)
 
 
 def bronze_to_silver_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the raw credit history up per applicant and write the silver roll-up."""
     _, path = silver_paths(spark, data_dir)
-    tables.write_table(rollup_bureau(tables.read_raw(spark, data_dir, "bureau")), path)
+    tables.write_table(rollup_bureau(tables.read_raw(spark, data_dir, "bureau")), path, mode="overwrite")
     return tables.read_table(spark, path)
 
 
@@ -77,7 +77,7 @@ def silver_to_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = bronze_to_silver_bureau(spark, data_dir) if not _exists(spark, bureau_path) \
         else tables.read_table(spark, bureau_path)
     path = gold_path(spark, data_dir)
-    tables.write_table(to_gold(silver_apps, rollup), path)
+    tables.write_table(to_gold(silver_apps, rollup), path, mode="overwrite")
     return tables.read_table(spark, path)
 
 
@@ -87,11 +87,11 @@ def raw_to_gold_features(spark: SparkSession, data_dir: str, write_silver: bool
     rollup = rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))
     if write_silver:
         apps_path, bureau_path = silver_paths(spark, data_dir)
-        tables.write_table(silver_apps, apps_path)
-        tables.write_table(rollup, bureau_path)
+        tables.write_table(silver_apps, apps_path, mode="overwrite")
+        tables.write_table(rollup, bureau_path, mode="overwrite")
         silver_apps, rollup = tables.read_table(spark, apps_path), tables.read_table(spark, bureau_path)
     path = gold_path(spark, data_dir)
-    tables.write_table(to_gold(silver_apps, rollup), path)
+    tables.write_table(to_gold(silver_apps, rollup), path, mode="overwrite")
     _GOLD_READY.add((spark.sparkContext.applicationId, path))
     return tables.read_table(spark, path)
 

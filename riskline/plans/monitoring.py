@@ -55,8 +55,8 @@ def capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = capture_table(spark, data_dir)
     parsed_path = work_path(spark, data_dir, "capture", "parsed")
     quarantine_path = work_path(spark, data_dir, "capture", "quarantine")
-    tables.write_table(drift.rejected_lines(capture), quarantine_path)
-    tables.write_table(drift.accepted_lines(capture), parsed_path)
+    tables.write_table(drift.rejected_lines(capture), quarantine_path, mode="overwrite")
+    tables.write_table(drift.accepted_lines(capture), parsed_path, mode="overwrite")
     return tables.read_table(spark, parsed_path)
 
 

@@ -188,7 +188,7 @@ def evaluation_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics report of the endpoint's logged scores, written as nested JSON and read back."""
     rows = scored_rows(spark, data_dir).where(F.col("scorer") == F.lit(config.ENDPOINT))
     path = work_path(spark, data_dir, "reports", "endpoint_evaluation")
-    report.write_report(evaluation_report(rows), path)
+    report.write_report(evaluation_report(rows), path, mode="overwrite")
     return report.read_report(spark, path)
 
 

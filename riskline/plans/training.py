@@ -43,7 +43,7 @@ def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_all_rows(spark: SparkSession, data_dir: str) -> encode.FeatureSpec:
     spec = encode.fit_spec(_gold(spark, data_dir))
-    encode.save_spec(spark, spec, spec_path(spark, data_dir))
+    encode.save_spec(spark, spec, spec_path(spark, data_dir), mode="overwrite")
     return spec
 
 
@@ -113,12 +113,12 @@ def prepare(spark: SparkSession, data_dir: str, train_only_fit: bool = False) ->
         spec = encode.fit_spec(assigned.where(F.col("split") == "train").drop("split"), medians=medians)
     path = prepared_path(spark, data_dir, variant)
     prepared = encode.one_hot(assigned, spec, keep=(spec.key, spec.label, "split"))
-    tables.write_table(prepared, path)
-    encode.save_spec(spark, spec, spec_path(spark, data_dir, variant))
+    tables.write_table(prepared, path, mode="overwrite")
+    encode.save_spec(spark, spec, spec_path(spark, data_dir, variant), mode="overwrite")
     prepared = tables.read_table(spark, path)
     for part in ("train", "test"):
         matrix.write_matrix(prepared.where(F.col("split") == part), work_path(spark, data_dir, "matrices", variant, part),
-                            spec.label, spec.columns)
+                            spec.label, spec.columns, mode="overwrite")
     return prepared, spec
 
 
@@ -159,7 +159,7 @@ def _train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, encode.Featur
         return tables.read_table(spark, prepared_path(spark, data_dir, "all_rows")), spec, fitted
     prepared, spec = prepare(spark, data_dir)
     fitted = model.train(prepared.where(F.col("split") == "train"), spec)
-    model.save_model(spark, fitted, spec, path)
+    model.save_model(spark, fitted, spec, path, overwrite=True)
     _TRAINED.add(key)
     return prepared, spec, fitted
 
@@ -185,7 +185,7 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.score(test_rows, fitted, spec, output="probability", keep=(spec.label,)).persist()
     from riskline.plans.request_log import evaluation_report
     report_path = work_path(spark, data_dir, "reports", "holdout_evaluation")
-    report.write_report(evaluation_report(scored), report_path)
+    report.write_report(evaluation_report(scored), report_path, mode="overwrite")
     auc = report.read_metric(spark, report_path)
     pr = metrics.precision_recall(metrics.classify(scored, "probability"))
     counts = prepared.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
@@ -195,7 +195,7 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
            .select(F.col("value").alias("auc"), "precision", "recall", "n_train", "n_test"))
     gated = metrics.quality_gate(out).persist()
     if gated.first()["passed"]:
-        model.save_model(spark, fitted, spec, model_path(spark, data_dir, "registered"))
+        model.save_model(spark, fitted, spec, model_path(spark, data_dir, "registered"), overwrite=True)
     scored.unpersist()
     return gated
 
@@ -225,7 +225,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh session and score the same rows again."""
     fitted, spec, names = trained_model(spark, data_dir)
     path = model_path(spark, data_dir, "roundtrip")
-    model.save_model(spark, fitted, spec, path, names)
+    model.save_model(spark, fitted, spec, path, names, overwrite=True)
     fresh = spark.newSession()
     loaded, spec2, names2 = model.load_model(fresh, path)
     gold = _gold(spark, data_dir)

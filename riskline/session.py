@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,7 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def run_id(spark: SparkSession) -> str:
+    """This application's id, made safe for a folder name."""
+    return re.sub(r"[^A-Za-z0-9_-]", "_", spark.sparkContext.applicationId)
+
+
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A path under the shared folder, namespaced by the input folder it derives from."""
+    """A path under the shared folder for this run, namespaced by the input folder.
+
+    Each application writes below its own run folder, so a job that replaces one of its
+    outputs only ever replaces what this same run wrote.
+    """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return "/".join([checkpoint_dir(spark), "riskline", tag, *parts])
+    return "/".join([checkpoint_dir(spark), "riskline", run_id(spark), tag, *parts])

@@ -47,7 +47,8 @@ def newest_features(baselines: DataFrame) -> tuple[DataFrame, int]:
     return entries.cache(), n
 
 
-def write_baseline(profile: DataFrame, path: str, baseline_id: str, created_at: str | None = None) -> str:
+def write_baseline(profile: DataFrame, path: str, baseline_id: str, created_at: str | None = None,
+                   mode: str = "errorifexists") -> str:
     """Write a feature profile (position, name, inferred_type and statistics) as one
     baseline document, features in position order."""
     entry = F.struct(
@@ -62,7 +63,7 @@ def write_baseline(profile: DataFrame, path: str, baseline_id: str, created_at:
         F.max("num_present").alias("item_count"))
     created = F.to_timestamp(F.lit(created_at)) if created_at else F.current_timestamp()
     doc = doc.select(F.lit(baseline_id).alias("baseline_id"), created.alias("created_at"), "item_count", "features")
-    doc.coalesce(1).write.mode("overwrite").json(path)
+    doc.coalesce(1).write.mode(mode).json(path)
     return path
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_matrix(df: DataFrame, path: str, label: str, features: list[str]) -> str:
+def write_matrix(df: DataFrame, path: str, label: str, features: list[str], mode: str = "errorifexists") -> str:
     """Write label-first rows without header, index or key (missing values as empty)."""
     df.select(F.col(label).cast("int"), *[F.col(f"`{c}`").cast("double") for c in features]) \
-        .write.mode("overwrite").option("header", "false").csv(path)
+        .write.mode(mode).option("header", "false").csv(path)
     return path
 
 
@@ -21,7 +21,7 @@ def read_matrix(spark: SparkSession, path: str, label: str, features: list[str])
     return spark.read.schema(schema).option("header", "false").csv(path)
 
 
-def write_features(df: DataFrame, path: str, features: list[str]) -> str:
+def write_features(df: DataFrame, path: str, features: list[str], mode: str = "errorifexists") -> str:
     """Write the features only, with a header, as profiling input."""
-    df.select(*[F.col(f"`{c}`") for c in features]).write.mode("overwrite").option("header", "true").csv(path)
+    df.select(*[F.col(f"`{c}`") for c in features]).write.mode(mode).option("header", "true").csv(path)
     return path

@@ -11,9 +11,9 @@ REPORT_SCHEMA = T.StructType([T.StructField("binary_classification_metrics", T.S
     T.StructField("auc", _METRIC), T.StructField("recall", _METRIC), T.StructField("precision", _METRIC)]))])
 
 
-def write_report(report: DataFrame, path: str) -> str:
+def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a one-row report as a single JSON document (NULL values kept)."""
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    report.coalesce(1).write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path
 
 

@@ -47,9 +47,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.option("inferSchema", "true").csv(path)
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Replace a layer with unpartitioned Parquet."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a layer as unpartitioned Parquet. An existing table is kept (an error)
+    unless ``mode`` says otherwise; the jobs replace only their own run's layers."""
+    df.write.mode(mode).parquet(path)
     return path
 
 
