@@ -90,17 +90,24 @@ def scorer_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _match().alias("match"),
         F.round("endpoint_latency_ms", 1).alias("endpoint_latency_ms"),
         F.round("api_latency_ms", 1).alias("api_latency_ms"))
-    summary = paired.agg(
-        F.count(F.lit(1)).alias("n_requests"), F.count_if(_match()).alias("n_match"),
-        F.round(F.avg("endpoint_latency_ms"), 1).alias("endpoint_mean_latency_ms"),
-        F.round(F.avg("api_latency_ms"), 1).alias("api_mean_latency_ms"))
-    summary.coalesce(1).write.mode("overwrite").json(work_path(spark, data_dir, "reports", "scorer_parity_summary"))
+    # The job's paths are scoped to this run, so replacing the summary replaces only this run's.
+    scorer_parity_summary(spark, data_dir).coalesce(1).write.mode("overwrite") \
+        .json(work_path(spark, data_dir, "reports", "scorer_parity_summary"))
     return out
 
 
-def parity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary written by the parity report."""
-    return spark.read.json(work_path(spark, data_dir, "reports", "scorer_parity_summary"))
+def scorer_parity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: requests, requests where the paths agree, the agreement rate, each path's
+    mean latency (over its logged rows) and the latency ratio of the API to the endpoint."""
+    paired = _paired(spark, data_dir)
+    out = paired.agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(_match()).alias("n_match"),
+        F.avg("endpoint_latency_ms").alias("endpoint_mean_latency_ms"),
+        F.avg("api_latency_ms").alias("api_mean_latency_ms"))
+    return out.select(
+        "n_requests", "n_match", F.try_divide(F.col("n_match").cast("double"), F.col("n_requests")).alias("match_rate"),
+        "endpoint_mean_latency_ms", "api_mean_latency_ms",
+        F.try_divide(F.col("api_mean_latency_ms"), F.col("endpoint_mean_latency_ms")).alias("latency_ratio"))
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,3 +339,12 @@ SELECT {{'auc': {{'value': (SELECT v FROM auc), 'standard_deviation': 'NaN'}},
                        'standard_deviation': 'NaN'}}}} AS binary_classification_metrics
 FROM cm
 """
+
+PARITY_SUMMARY_SQL = f"""
+WITH {_PAIRED_CTE}
+SELECT count(*) AS n_requests, count(*) FILTER (WHERE abs_diff < 0.0001) AS n_match,
+       (count(*) FILTER (WHERE abs_diff < 0.0001))::DOUBLE / count(*) AS match_rate,
+       avg(endpoint_latency_ms) AS endpoint_mean_latency_ms, avg(api_latency_ms) AS api_mean_latency_ms,
+       avg(api_latency_ms) / avg(endpoint_latency_ms) AS latency_ratio
+FROM p
+"""
