@@ -97,6 +97,15 @@ def quality_gate(metrics: DataFrame, auc: str = "auc", min_auc: float = config.M
     })
 
 
+def evaluation_report(rows: DataFrame, label: str = config.LABEL, score: str = "probability",
+                      threshold: float = config.RISK_THRESHOLD) -> DataFrame:
+    """One-row nested report of AUC, recall and precision for scored, labelled rows."""
+    auc = roc_auc(rows, label, score).select(F.lit(1).alias("_k"), "auc")
+    pr = precision_recall(classify(rows, score, threshold), label).select(F.lit(1).alias("_k"), "recall", "precision")
+    return auc.join(pr, "_k", "full").select(
+        metric_report(F.col("auc"), F.col("recall"), F.col("precision")).alias("binary_classification_metrics"))
+
+
 def metric_report(auc: Column, recall: Column, precision: Column) -> Column:
     """Nested evaluation record: metric name -> {value, standard_deviation = 'NaN'}."""
     def rec(v: Column) -> Column:

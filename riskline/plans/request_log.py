@@ -182,20 +182,11 @@ def default_rate_by_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("defaults").cast("double") / F.col("n_rows")).alias("default_rate"), "mean_probability")
 
 
-def evaluation_report(rows: DataFrame) -> DataFrame:
-    """One-row nested report of AUC, recall and precision for scored, labelled rows."""
-    auc = metrics.roc_auc(rows).select(F.lit(1).alias("_k"), "auc")
-    pr = metrics.precision_recall(metrics.classify(rows)).select(F.lit(1).alias("_k"), "recall", "precision")
-    joined = auc.join(pr, "_k", "full")
-    return joined.select(metrics.metric_report(F.col("auc"), F.col("recall"), F.col("precision"))
-                         .alias("binary_classification_metrics"))
-
-
 def evaluation_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics report of the endpoint's logged scores, written as nested JSON and read back."""
     rows = scored_rows(spark, data_dir).where(F.col("scorer") == F.lit(config.ENDPOINT))
     path = work_path(spark, data_dir, "reports", "endpoint_evaluation")
-    report.write_report(evaluation_report(rows), path, mode="overwrite")
+    report.write_report(metrics.evaluation_report(rows), path, mode="overwrite")
     return report.read_report(spark, path)
 
 

@@ -14,7 +14,8 @@ from riskline import config
 from riskline.operators import clean, encode, metrics, model, split
 from riskline.plans import layers
 from riskline.session import work_path
-from riskline.sources import matrix, report, tables
+from riskline.functions import vectors
+from riskline.sources import capture, matrix, report, tables
 
 
 def _gold(spark: SparkSession, data_dir: str, row_id: bool = False) -> DataFrame:
@@ -182,10 +183,12 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     The evaluation report is written; the model is registered only if it passes."""
     prepared, spec, fitted = _train(spark, data_dir)
     test_rows = prepared.where(F.col("split") == "test")
-    scored = model.score(test_rows, fitted, spec, output="probability", keep=(spec.label,)).persist()
-    from riskline.plans.request_log import evaluation_report
+    scored_path = work_path(spark, data_dir, "scores", "holdout")
+    tables.write_table(model.score(test_rows, fitted, spec, output="probability", keep=(spec.label,)), scored_path,
+                       mode="overwrite")
+    scored = tables.read_table(spark, scored_path)
     report_path = work_path(spark, data_dir, "reports", "holdout_evaluation")
-    report.write_report(evaluation_report(scored), report_path, mode="overwrite")
+    report.write_report(metrics.evaluation_report(scored), report_path, mode="overwrite")
     auc = report.read_metric(spark, report_path)
     pr = metrics.precision_recall(metrics.classify(scored, "probability"))
     counts = prepared.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
@@ -193,10 +196,9 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     out = (auc.withColumn("_k", F.lit(1)).join(pr.withColumn("_k", F.lit(1)), "_k")
            .join(counts.withColumn("_k", F.lit(1)), "_k")
            .select(F.col("value").alias("auc"), "precision", "recall", "n_train", "n_test"))
-    gated = metrics.quality_gate(out).persist()
+    gated = metrics.quality_gate(out)
     if gated.first()["passed"]:
         model.save_model(spark, fitted, spec, model_path(spark, data_dir, "registered"), overwrite=True)
-    scored.unpersist()
     return gated
 
 
@@ -208,9 +210,10 @@ def batch_score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, spec, names = trained_model(spark, data_dir)
     gold = _gold(spark, data_dir, row_id=True)
     encoded = encode.one_hot(gold, spec, keep=(spec.key, "_row_id"))
-    scored = model.score(encoded, fitted, spec, names, keep=(spec.key, "_row_id"), with_inputs=True).persist()
-    from riskline.functions import vectors
-    from riskline.sources import capture
+    scored_path = work_path(spark, data_dir, "scores", "applicants")
+    tables.write_table(model.score(encoded, fitted, spec, names, keep=(spec.key, "_row_id"), with_inputs=True),
+                       scored_path, mode="overwrite")
+    scored = tables.read_table(spark, scored_path)
     record = capture.capture_record(
         F.concat(F.lit("batch-"), F.col("_row_id").cast("string")), F.current_timestamp(),
         vectors.format_csv(F.col("inputs")), F.col("probability_of_default").cast("string"))
