@@ -44,7 +44,7 @@ def newest_features(baselines: DataFrame) -> tuple[DataFrame, int]:
     n = entries.count()
     if n > MAX_FEATURES:
         raise ValueError(f"baseline has {n} features, more than {MAX_FEATURES}")
-    return entries.cache(), n
+    return entries, n
 
 
 def write_baseline(profile: DataFrame, path: str, baseline_id: str, created_at: str | None = None,
