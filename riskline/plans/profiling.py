@@ -71,6 +71,23 @@ def default_rate_by_organization(spark: SparkSession, data_dir: str) -> DataFram
             .withColumn("default_rate", F.col("defaults").cast("double") / F.col("n_rows")))
 
 
+def bureau_missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and share of every credit-history column."""
+    return profile.missingness(tables.read_raw(spark, data_dir, "bureau"))
+
+
+def credit_status_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and applicants per exact credit-status text, and whether the text is a
+    variant of the active status (equal after trimming and lower-casing, but not exact),
+    which the exact match of the roll-up does not count."""
+    bureau = tables.read_raw(spark, data_dir, "bureau")
+    status = F.col("credit_active")
+    variant = (F.lower(F.trim(status)) == F.lit(config.ACTIVE_STATUS.lower())) & (status != F.lit(config.ACTIVE_STATUS))
+    return bureau.groupBy(status.alias("credit_active")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("sk_id_curr").alias("n_applicants"),
+        F.coalesce(F.first(variant), F.lit(False)).alias("active_variant"))
+
+
 # --- reference SQL (DuckDB dialect) -----------------------------------------------------------
 
 def _fields(kinds: tuple[str, ...]) -> list[tuple[str, str]]:
@@ -156,3 +173,15 @@ SELECT organization_type, count(*) AS n_rows, sum(target)::BIGINT AS defaults,
        sum(target)::DOUBLE / count(*) AS default_rate
 FROM g GROUP BY organization_type
 """
+
+_BUREAU = [(f.name, f.dataType.simpleString()) for f in schemas.BUREAU.fields]
+
+BUREAU_MISSINGNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS n_rows, count(*) FILTER (WHERE {_missing(c, k)}) AS n_missing, "
+    f"count(*) FILTER (WHERE {_missing(c, k)})::DOUBLE / count(*) AS share FROM bureau" for c, k in _BUREAU)
+
+CREDIT_STATUS_LEVELS_SQL = """
+SELECT credit_active, count(*) AS n_rows, count(DISTINCT sk_id_curr) AS n_applicants,
+       coalesce(lower(trim(credit_active)) = 'active' AND credit_active <> 'Active', false) AS active_variant
+FROM bureau GROUP BY credit_active
+"""
