@@ -54,15 +54,16 @@ def validate_vectors(df: DataFrame, col: str, width: int | None = None) -> tuple
     return valid, checked.where(F.col("reason").isNotNull())
 
 
-def accepted_lines(capture: DataFrame, jsonl_only: bool = True) -> DataFrame:
-    """Valid lines of finished capture files, as typed feature vectors."""
-    lines = capture.where(is_jsonl()) if jsonl_only else capture
+def accepted_lines(capture: DataFrame, suffix: str | None = config.CAPTURE_SUFFIX) -> DataFrame:
+    """Valid lines of finished capture files (names ending in ``suffix``; None keeps
+    every file), as typed feature vectors."""
+    lines = capture.where(is_jsonl(suffix=suffix)) if suffix else capture
     return validate_lines(lines).where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
 
 
-def rejected_lines(capture: DataFrame, jsonl_only: bool = True) -> DataFrame:
-    """Lines that fail validation, with their reason (for quarantine)."""
-    lines = capture.where(is_jsonl()) if jsonl_only else capture
+def rejected_lines(capture: DataFrame, suffix: str | None = config.CAPTURE_SUFFIX) -> DataFrame:
+    """Lines of finished capture files that fail validation, with their reason (for quarantine)."""
+    lines = capture.where(is_jsonl(suffix=suffix)) if suffix else capture
     return validate_lines(lines).where(F.col("reason").isNotNull()).select(
         "event_id", "capture_file", "file_modified", "inference_time", "data", "reason")
 

@@ -76,3 +76,18 @@ def test_model_save_load_scores_identically(spark, tmp_path):
     bad = after.where((F.col("p1") != F.col("p2")) | (F.col("p1") < 0) | (F.col("p1") > 1)).count()
     assert bad == 0 and after.count() == 200
     assert spec2.features == spec.features and os.path.isdir(path)
+
+
+def test_ingest_stream_from_json_capture_files(spark, sf001, tmp_path):
+    from riskline.sources import capture
+    store = str(tmp_path / "capture")
+    lines = monitoring.capture_table(spark, sf001).where(drift.is_jsonl())
+    capture.write_capture(lines, store)
+    base = str(tmp_path / "out")
+    stream = capture_streams.capture_json_source(spark, store, suffix=".json", max_files_per_trigger=50)
+    for q in capture_streams.ingest(stream, f"{base}/parsed", f"{base}/quarantine", f"{base}/ckpt", suffix=".json"):
+        q.awaitTermination()
+    got = spark.read.parquet(f"{base}/parsed")
+    want = drift.accepted_lines(lines)
+    assert got.count() == want.count()
+    assert got.select("event_id", "features").exceptAll(want.select("event_id", "features")).count() == 0
