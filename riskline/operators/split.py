@@ -11,6 +11,8 @@ from riskline import config
 
 # Most classes a stratified split accepts (their quotas are computed on the driver).
 MAX_CLASSES = 10_000
+# Most rows of the broadcast offsets table (classes x hash buckets).
+MAX_OFFSET_ROWS = 1 << 20
 
 
 def test_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, int]:
@@ -47,7 +49,8 @@ def stratified_split(df: DataFrame, label: str = config.LABEL, test_size: float
         raise ValueError("the label has NULL values")
     n = sum(counts.values())
     quotas = test_quotas(counts, test_size)
-    bits = max(0, min(16, math.ceil(math.log2(max(1, n / rows_per_bucket)))))
+    cap = max(0, int(math.log2(MAX_OFFSET_ROWS // len(counts))))
+    bits = max(0, min(16, cap, math.ceil(math.log2(max(1, n / rows_per_bucket)))))
     hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0))
     per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     spark = df.sparkSession
@@ -55,7 +58,7 @@ def stratified_split(df: DataFrame, label: str = config.LABEL, test_size: float
     offsets = (per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .join(quota_df, label).drop("_n"))
-    # offsets has at most classes x 2^16 rows: bounded, so it is broadcast.
+    # offsets has at most classes x 2^bits <= MAX_OFFSET_ROWS rows, so it is broadcast.
     within = Window.partitionBy(label, "_b").orderBy("_h", *([F.col(row_id)] if row_id and row_id in df.columns else []))
     ranked = hashed.join(F.broadcast(offsets), [label, "_b"]).withColumn(
         "_rank", F.col("_offset") + F.row_number().over(within))
