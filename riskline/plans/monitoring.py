@@ -220,11 +220,12 @@ def drift_monitor_latest_capture(spark: SparkSession, data_dir: str, as_of: dt.d
     capture = capture_table(spark, data_dir)
     features, n = newest_baseline(spark, data_dir)
     at = F.lit(as_of) if as_of is not None else _default_as_of(capture)
-    verdict = check_latest(capture, features, n, at).persist()
+    computed = check_latest(capture, features, n, at)
+    row = computed.first()
+    verdict = spark.createDataFrame([row], computed.schema)
     verdict.withColumn("checked_at", at).write.mode("append").json(work_path(spark, data_dir, "monitor", "verdicts"))
-    last = verdict.first()
-    if last is not None and last["drift_detected"]:
-        (on_drift or request_retraining)(spark, data_dir, last["batch"])
+    if row["drift_detected"]:
+        (on_drift or request_retraining)(spark, data_dir, row["batch"])
     return verdict
 
 

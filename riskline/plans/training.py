@@ -150,12 +150,13 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
 _TRAINED: set[tuple[str, str]] = set()
 
 
-def _train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, encode.FeatureSpec, object]:
-    """Prepare and fit the candidate model once per application; later calls load the
-    saved model and read the prepared table."""
-    path = model_path(spark, data_dir)
+def _train(spark: SparkSession, data_dir: str, name: str = "candidate",
+           force: bool = False) -> tuple[DataFrame, encode.FeatureSpec, object]:
+    """Prepare and fit the model ``name`` once per application; later calls load the
+    saved model and read the prepared table, unless ``force`` asks for a new fit."""
+    path = model_path(spark, data_dir, name)
     key = (spark.sparkContext.applicationId, path)
-    if key in _TRAINED and model.model_exists(spark, path):
+    if not force and key in _TRAINED and model.model_exists(spark, path):
         fitted, spec, _ = model.load_model(spark, path)
         return tables.read_table(spark, prepared_path(spark, data_dir, "all_rows")), spec, fitted
     prepared, spec = prepare(spark, data_dir)
@@ -178,10 +179,12 @@ def train_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(train_rows, fitted, spec, output="probability", keep=(spec.key, spec.label))
 
 
-def train_evaluate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_evaluate_gate(spark: SparkSession, data_dir: str, model_name: str = "candidate",
+                        retrain: bool = False) -> DataFrame:
     """Prepare, train, score the hold-out, compute AUC, precision and recall, and gate.
-    The evaluation report is written; the model is registered only if it passes."""
-    prepared, spec, fitted = _train(spark, data_dir)
+    The evaluation report is written; the model is registered only if it passes. With
+    ``retrain`` a new model is fitted even if this run already has one."""
+    prepared, spec, fitted = _train(spark, data_dir, model_name, force=retrain)
     test_rows = prepared.where(F.col("split") == "test")
     scored_path = work_path(spark, data_dir, "scores", "holdout")
     tables.write_table(model.score(test_rows, fitted, spec, output="probability", keep=(spec.label,)), scored_path,
