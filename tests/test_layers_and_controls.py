@@ -96,3 +96,14 @@ def test_monitoring_baseline_profile(spark, sf01):
     cons = {r["name"]: r for r in baselines.suggested_constraints(spark, sf01).collect()}
     assert cons["code_gender_M"]["completeness"] == 1.0 and cons["code_gender_M"]["non_negative"]
     assert not cons["days_birth"]["non_negative"]
+
+
+def test_gold_split_is_exact_and_repeatable(spark, sf01):
+    from riskline.operators.split import test_quotas
+    from riskline.plans import training
+    first = training.stratified_split(spark, sf01)
+    counts = {r["target"]: r["count"] for r in first.groupBy("target").count().collect()}
+    got = {r["target"]: r["count"] for r in first.where("split = 'test'").groupBy("target").count().collect()}
+    assert got == test_quotas(counts, 0.2)
+    again = training.stratified_split(spark, sf01).repartition(5)
+    assert first.where("split = 'test'").exceptAll(again.where("split = 'test'")).count() == 0
