@@ -100,9 +100,23 @@ def quality_gate(metrics: DataFrame, auc: str = "auc", min_auc: float = config.M
 def evaluation_report(rows: DataFrame, label: str = config.LABEL, score: str = "probability",
                       threshold: float = config.RISK_THRESHOLD) -> DataFrame:
     """One-row nested report of AUC, recall and precision for scored, labelled rows."""
-    auc = roc_auc(rows, label, score).select(F.lit(1).alias("_k"), "auc")
-    pr = precision_recall(classify(rows, score, threshold), label).select(F.lit(1).alias("_k"), "recall", "precision")
-    return auc.join(pr, "_k", "full").select(
+    return metric_report_of(summary_metrics(rows, label, score, threshold))
+
+
+def summary_metrics(rows: DataFrame, label: str = config.LABEL, score: str = "probability",
+                    threshold: float = config.RISK_THRESHOLD) -> DataFrame:
+    """One row: auc, precision and recall of scored, labelled rows. The two one-row
+    results are combined by a union and an aggregate, not a join."""
+    auc = roc_auc(rows, label, score).select("auc", F.lit(None).cast("double").alias("precision"),
+                                             F.lit(None).cast("double").alias("recall"))
+    pr = precision_recall(classify(rows, score, threshold), label).select(
+        F.lit(None).cast("double").alias("auc"), "precision", "recall")
+    return auc.unionByName(pr).agg(F.max("auc").alias("auc"), F.max("precision").alias("precision"),
+                                   F.max("recall").alias("recall"))
+
+
+def metric_report_of(summary: DataFrame) -> DataFrame:
+    return summary.select(
         metric_report(F.col("auc"), F.col("recall"), F.col("precision")).alias("binary_classification_metrics"))
 
 

@@ -197,9 +197,15 @@ def check_latest(capture: DataFrame, features: DataFrame, n_features: int, as_of
     scores = drift.mean_drift(drift.feature_means(acc, features, n_features, ["capture_file"]), features)
     found = drift.violations(scores, ["capture_file"])
     counted = acc.groupBy("capture_file").agg(F.count(F.lit(1)).alias("rows_checked"))
-    one = spark.range(1).select(F.lit(1).alias("_k"))
-    keyed = fresh.join(counted, "capture_file", "left").join(found, "capture_file", "left").withColumn("_k", F.lit(1))
-    row = one.join(F.broadcast(keyed), "_k", "left")
+    found_row = fresh.join(counted, "capture_file", "left").join(found, "capture_file", "left")
+    # At most one batch is found; a default row makes the result exactly one row without a join.
+    empty = spark.range(1).select(
+        F.lit(None).cast("string").alias("capture_file"), F.lit(None).cast("long").alias("rows_checked"),
+        F.lit(None).cast(VERDICT_SCHEMA).alias("violations"), F.lit(None).cast("int").alias("n_violations"))
+    candidates = found_row.select("capture_file", "rows_checked", "violations", "n_violations", F.lit(1).alias("_rank")) \
+        .unionByName(empty.withColumn("_rank", F.lit(0)))
+    row = candidates.agg(F.max_by(F.struct("capture_file", "rows_checked", "violations", "n_violations"), "_rank")
+                         .alias("r")).select("r.*")
     status = drift.verdict_status(F.col("rows_checked"), F.col("n_violations"))
     return row.select(
         status.alias("status"), (status == F.lit("drift_detected")).alias("drift_detected"),

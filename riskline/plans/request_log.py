@@ -8,7 +8,7 @@ map-side-combined aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline import config
@@ -112,14 +112,12 @@ def scorer_parity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean latency per path, and its ratio to the endpoint's mean."""
-    per_path = request_log(spark, data_dir).groupBy("scorer").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg("latency_ms").alias("mean_latency_ms"))
-    # The endpoint's mean is a one-row table; it is attached with a keyed broadcast join.
-    endpoint = (per_path.where(F.col("scorer") == F.lit(config.ENDPOINT))
-                .select(F.lit(1).alias("_k"), F.col("mean_latency_ms").alias("_endpoint_ms")))
-    joined = per_path.withColumn("_k", F.lit(1)).join(F.broadcast(endpoint), "_k", "left")
-    return joined.select("scorer", "n_rows", "mean_latency_ms",
-                         F.try_divide(F.col("mean_latency_ms"), F.col("_endpoint_ms")).alias("ratio"))
+    per_path = metrics.latency_summary(request_log(spark, data_dir))
+    # One row per scoring path: the endpoint's mean is read across that small table.
+    endpoint_ms = F.max(F.when(F.col("scorer") == F.lit(config.ENDPOINT), F.col("mean_latency_ms"))) \
+        .over(Window.partitionBy())
+    return per_path.select("scorer", "n_rows", "mean_latency_ms",
+                           F.try_divide(F.col("mean_latency_ms"), endpoint_ms).alias("ratio"))
 
 
 def daily_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,13 +192,14 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str, model_name: str = "c
     scored = tables.read_table(spark, scored_path)
     report_path = work_path(spark, data_dir, "reports", "holdout_evaluation")
     report.write_report(metrics.evaluation_report(scored), report_path, mode="overwrite")
-    auc = report.read_metric(spark, report_path)
-    pr = metrics.precision_recall(metrics.classify(scored, "probability"))
-    counts = prepared.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
-                                    F.count_if(F.col("split") == "test").alias("n_test"))
-    out = (auc.withColumn("_k", F.lit(1)).join(pr.withColumn("_k", F.lit(1)), "_k")
-           .join(counts.withColumn("_k", F.lit(1)), "_k")
-           .select(F.col("value").alias("auc"), "precision", "recall", "n_train", "n_test"))
+    # The gate reads AUC back from the written report by field path, as a gate step does.
+    auc = report.read_metric(spark, report_path).first()["value"]
+    summary = metrics.summary_metrics(scored).first()
+    counts = prepared.agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                          F.count_if(F.col("split") == "test").alias("n_test")).first()
+    out = spark.createDataFrame(
+        [(auc, summary["precision"], summary["recall"], counts["n_train"], counts["n_test"])],
+        "auc double, precision double, recall double, n_train bigint, n_test bigint")
     gated = metrics.quality_gate(out)
     if gated.first()["passed"]:
         model.save_model(spark, fitted, spec, model_path(spark, data_dir, "registered"), overwrite=True)
