@@ -45,15 +45,20 @@ def parse_values(data: Column | str) -> Column:
     )
 
 
+def parse_tokens(toks: Column | str) -> Column:
+    """array<double> from trimmed tokens: the numbers in order, NULL where not a number."""
+    return F.transform(_c(toks), lambda t: F.when(_is_number_token(t), t.try_cast("double")))
+
+
 def parse_vector(data: Column | str) -> Column:
     """array<double> of a valid line: the numbers in order, NULL where the token is ``nan``."""
-    return F.transform(tokens(data), lambda t: F.when(_is_number_token(t), t.try_cast("double")))
+    return parse_tokens(tokens(data))
 
 
-def rejection_reason(data: Column | str) -> Column:
-    """Why a line is rejected: ``null_data``, ``empty_data``, ``bad_token``; NULL if valid."""
+def reason_from_tokens(data: Column | str, toks: Column | str) -> Column:
+    """Rejection reason from the text and its trimmed tokens (see ``rejection_reason``)."""
     d = _c(data)
-    all_ok = F.forall(tokens(d), lambda t: _is_number_token(t) | _is_nan_token(t))
+    all_ok = F.forall(_c(toks), lambda t: _is_number_token(t) | _is_nan_token(t))
     return (
         F.when(d.isNull(), F.lit(NULL_DATA))
         .when(F.trim(d) == F.lit(""), F.lit(EMPTY_DATA))
@@ -61,6 +66,11 @@ def rejection_reason(data: Column | str) -> Column:
     )
 
 
+def rejection_reason(data: Column | str) -> Column:
+    """Why a line is rejected: ``null_data``, ``empty_data``, ``bad_token``; NULL if valid."""
+    return reason_from_tokens(data, tokens(data))
+
+
 def token_count(data: Column | str) -> Column:
     return F.size(tokens(data))
 

@@ -32,14 +32,18 @@ def validate_lines(capture: DataFrame) -> DataFrame:
     """Every line with its rejection reason (NULL when valid), token count and parsed
     vector. Width is not checked here."""
     data = vectors.payload_text(F.col("capture_data"))
-    return capture.select(
+    # Tokenise once; the reason, the count and the vector all read the same tokens.
+    split_lines = capture.select(
         "event_id", "capture_file", "file_modified",
         F.col("event_metadata.inference_time").alias("inference_time"),
-        data.alias("data"),
-        vectors.rejection_reason(data).alias("reason"),
-        F.when(data.isNotNull(), vectors.token_count(data)).cast("int").alias("n_values"),
-        vectors.parse_vector(data).alias("features"),
+        data.alias("data"), vectors.tokens(data).alias("_toks"),
         vectors.output_probability(F.col("capture_data")).alias("probability"))
+    return split_lines.select(
+        "event_id", "capture_file", "file_modified", "inference_time", "data",
+        vectors.reason_from_tokens("data", "_toks").alias("reason"),
+        F.when(F.col("data").isNotNull(), F.size("_toks")).cast("int").alias("n_values"),
+        vectors.parse_tokens("_toks").alias("features"),
+        "probability")
 
 
 def validate_vectors(df: DataFrame, col: str, width: int | None = None) -> tuple[DataFrame, DataFrame]:
