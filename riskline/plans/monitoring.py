@@ -244,7 +244,8 @@ def request_retraining(spark: SparkSession, data_dir: str, batch: str) -> None:
 
 def monitor_schedule_replay(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                             period_hours: float = 24.0) -> DataFrame:
-    """Replay the scheduled check at ``start``, ``start + period``, ... up to the newest
+    """Replay the scheduled check at ``start`` (UTC if naive; default: UTC midnight of the
+    first file's day), ``start + period``, ... up to the newest
     file time plus one period; each run sees only files written by its check time.
 
     The newest visible file per check time is an as-of lookup done without pairing every
@@ -256,15 +257,19 @@ def monitor_schedule_replay(spark: SparkSession, data_dir: str, start: dt.dateti
     features, n = newest_baseline(spark, data_dir)
     period_us = int(period_hours * 3600 * 1_000_000)
     files = capture.where(drift.is_jsonl()).groupBy("capture_file").agg(F.max("file_modified").alias("file_modified"))
-    bounds = files.agg(F.min("file_modified").alias("lo"), F.max("file_modified").alias("hi")).first()
+    bounds = files.agg(F.min(F.unix_micros("file_modified")).alias("lo"),
+                       F.max(F.unix_micros("file_modified")).alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "check_time timestamp, status string, drift_detected boolean, "
                                          "n_violations int, batch string, rows_checked bigint")
+    day_us = 24 * 3600 * 1_000_000
     if start is None:
-        lo = bounds["lo"]
-        start = dt.datetime(lo.year, lo.month, lo.day, tzinfo=lo.tzinfo)
-    start_us = F.unix_micros(F.lit(start))
-    n_checks = int(((bounds["hi"] - start).total_seconds() * 1e6 + period_us) // period_us) + 1
+        first_us = bounds["lo"] // day_us * day_us  # UTC midnight of the first file's day
+    else:
+        aware = start if start.tzinfo is not None else start.replace(tzinfo=dt.timezone.utc)
+        first_us = (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    start_us = F.lit(first_us)
+    n_checks = (bounds["hi"] - first_us + period_us) // period_us + 1
     checks = spark.range(n_checks).select(F.col("id").alias("k"),
                                           F.timestamp_micros(start_us + F.col("id") * F.lit(period_us)).alias("check_time"))
     # First check index that sees each file: ceil((modified - start) / period), at least 0.
