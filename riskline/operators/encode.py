@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from riskline import config
 from riskline.functions.numeric import nan_to_null
+from riskline.operators.clean import exact_lower_medians
 
 # Most levels a categorical column may have before it must be grouped (see
 # ``profile.group_rare``); this bounds the vocabulary collected on the driver.
@@ -113,20 +114,20 @@ def fit_spec(df: DataFrame, key: str = config.KEY, label: str = config.LABEL,
              medians: dict[str, float | None] | None = None) -> FeatureSpec:
     """Fit roles, vocabularies and per-feature fill values on ``df``.
 
-    Fill values are the approximate medians of the numeric features (0 for an all-NULL
-    feature); dummies never need one. ``medians`` records the cleaning medians used to
+    Fill values are the exact lower medians of the numeric features (0 for an all-NULL
+    feature); dummies never need one. A ``_row_id`` column is not a feature. ``medians`` records the cleaning medians used to
     build ``df`` so scoring can repeat the cleaning.
     """
+    df = df.drop("_row_id")
     roles = feature_roles(df.schema, key, label)
     numeric = [c for c, _, r in roles if r == "numeric"]
     categorical = [c for c, _, r in roles if r == "categorical"]
     vocabulary = fit_vocabulary(df, categorical)
     fills: dict[str, float] = {}
     if numeric:
-        accuracy = int(round(1 / config.MEDIAN_RELATIVE_ERROR))
-        row = df.agg(*[F.percentile_approx(nan_to_null(F.col(c).cast("double")), 0.5, accuracy).alias(c)
-                       for c in numeric]).first()
-        fills = {c: (float(row[c]) if row[c] is not None else 0.0) for c in numeric}
+        # Exact lower medians: the same values however the rows are partitioned or ordered.
+        found = {r["column"]: r["median"] for r in exact_lower_medians(df, numeric).collect()}
+        fills = {c: (float(found[c]) if found.get(c) is not None else 0.0) for c in numeric}
     return FeatureSpec(key, label, numeric, categorical, vocabulary, fills, dict(medians or {}))
 
 

@@ -24,6 +24,8 @@ VECTOR = "_features"
 # Training rows per partition: tree statistics are aggregated per partition, so
 # partitions are sized from the data, with at least one per core.
 ROWS_PER_PARTITION = 200_000
+# Row identity used to fix the order of training rows when present.
+ORDER_COLUMN = "_row_id"
 
 
 def _class_counts(df: DataFrame, label: str) -> tuple[int, int]:
@@ -53,9 +55,17 @@ def train(df: DataFrame, spec: FeatureSpec, features: list[str] | None = None,
     positives, negatives = _class_counts(df, spec.label)
     weight = pos_weight if pos_weight is not None else (float(negatives) / positives if positives else 1.0)
     parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-(positives + negatives) // ROWS_PER_PARTITION))
-    rows = df.select(F.col(spec.label).cast("double").alias("_label"), *_inputs(spec, names)) \
+    order = [F.col(ORDER_COLUMN)] if ORDER_COLUMN in df.columns else []
+    rows = df.select(F.col(spec.label).cast("double").alias("_label"), *_inputs(spec, names), *order) \
         .withColumn("_weight", F.when(F.col("_label") == 1.0, F.lit(weight)).otherwise(F.lit(1.0)))
-    rows = rows.repartition(parts).persist()
+    # With a row identity the rows are spread by it and sorted inside each partition, so
+    # the same data always reaches the trees in the same partitions and order (split
+    # candidates are sampled per partition); copies of one row spread like any others.
+    if order:
+        rows = rows.repartition(parts, ORDER_COLUMN).sortWithinPartitions(ORDER_COLUMN)
+    else:
+        rows = rows.repartition(parts)
+    rows = rows.persist()
     assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(names))], outputCol=VECTOR)
     gbt = GBTClassifier(featuresCol=VECTOR, labelCol="_label", weightCol="_weight", maxDepth=max_depth,
                         stepSize=step, maxIter=rounds, lossType="logistic", seed=seed, checkpointInterval=10,

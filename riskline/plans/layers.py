@@ -25,13 +25,15 @@ from riskline.sources import tables
 def clean_applications(raw: DataFrame, medians: dict[str, float | None] | None = None,
                        fit_on: DataFrame | None = None) -> DataFrame:
     """Silver applicants from raw rows (see module doc). Medians are fitted on ``fit_on``
-    (default: all rows, as the layer job does) unless given."""
+    (default: all rows, as the layer job does) unless given. The fill value is the exact
+    lower median: an observed value at the middle rank, so well inside the 1% rank bound,
+    and independent of how the rows are partitioned."""
     df = clean.drop_columns(raw, config.LOW_SIGNAL_COLUMNS)
     df = normalize_nan(df, double_columns(df))
     df = clean.flag_missing(df, config.MEDIAN_IMPUTED)
     if medians is None:
         source = clean.drop_columns(fit_on, config.LOW_SIGNAL_COLUMNS) if fit_on is not None else df
-        medians = clean.median_values(source, config.MEDIAN_IMPUTED)
+        medians = clean.median_values(source, config.MEDIAN_IMPUTED, rel_error=0)
     df = clean.impute_values(df, medians)
     return clean.fill_constants(df, config.CATEGORY_DEFAULTS)
 
@@ -55,11 +57,21 @@ def gold_path(spark: SparkSession, data_dir: str) -> str:
 
 # --- jobs -------------------------------------------------------------------------------
 
+ROW_ID = "_row_id"
+
+
+def _raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw applicants with a row identity from the scan (file path and row index): it is
+    the same on every run, tells exact copies apart, and travels into silver and gold so
+    splits and training order can be reproduced."""
+    return tables.read_raw_with_row_id(spark, data_dir, "applications", ROW_ID)
+
+
 def bronze_to_silver_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw applicant table and write the silver applicant table."""
     path, _ = silver_paths(spark, data_dir)
-    tables.write_table(clean_applications(tables.read_raw(spark, data_dir, "applications")), path, mode="overwrite")
-    return tables.read_table(spark, path)
+    tables.write_table(clean_applications(_raw_applications(spark, data_dir)), path, mode="overwrite")
+    return tables.read_table(spark, path).drop(ROW_ID)
 
 
 def bronze_to_silver_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,18 +84,20 @@ def bronze_to_silver_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two silver tables into the gold feature table and write it."""
     apps_path, bureau_path = silver_paths(spark, data_dir)
-    silver_apps = bronze_to_silver_applications(spark, data_dir) if not _exists(spark, apps_path) \
-        else tables.read_table(spark, apps_path)
+    if not _exists(spark, apps_path):
+        bronze_to_silver_applications(spark, data_dir)
+    silver_apps = tables.read_table(spark, apps_path)
     rollup = bronze_to_silver_bureau(spark, data_dir) if not _exists(spark, bureau_path) \
         else tables.read_table(spark, bureau_path)
     path = gold_path(spark, data_dir)
     tables.write_table(to_gold(silver_apps, rollup), path, mode="overwrite")
-    return tables.read_table(spark, path)
+    _GOLD_READY.add((spark.sparkContext.applicationId, path))
+    return tables.read_table(spark, path).drop(ROW_ID)
 
 
 def raw_to_gold_features(spark: SparkSession, data_dir: str, write_silver: bool = False) -> DataFrame:
     """Raw tables to the gold feature table in one session; silver writes are optional."""
-    silver_apps = clean_applications(tables.read_raw(spark, data_dir, "applications"))
+    silver_apps = clean_applications(_raw_applications(spark, data_dir))
     rollup = rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))
     if write_silver:
         apps_path, bureau_path = silver_paths(spark, data_dir)
@@ -93,7 +107,7 @@ def raw_to_gold_features(spark: SparkSession, data_dir: str, write_silver: bool
     path = gold_path(spark, data_dir)
     tables.write_table(to_gold(silver_apps, rollup), path, mode="overwrite")
     _GOLD_READY.add((spark.sparkContext.applicationId, path))
-    return tables.read_table(spark, path)
+    return tables.read_table(spark, path).drop(ROW_ID)
 
 
 _GOLD_READY: set[tuple[str, str]] = set()
@@ -102,16 +116,14 @@ _GOLD_READY: set[tuple[str, str]] = set()
 def gold_table(spark: SparkSession, data_dir: str, with_row_id: bool = False) -> DataFrame:
     """The gold table of this input folder, built once per application and then read.
 
-    With ``with_row_id`` a stable ``_row_id`` (file path and row index of the written
-    table) is added; it separates exact copies and survives recomputation.
+    With ``with_row_id`` the raw applicant row identity ``_row_id`` is kept; it separates
+    exact copies and is the same on every run.
     """
     path = gold_path(spark, data_dir)
     if (spark.sparkContext.applicationId, path) not in _GOLD_READY:
         raw_to_gold_features(spark, data_dir)
     df = tables.read_table(spark, path)
-    if with_row_id:
-        df = df.withColumn("_row_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-    return df
+    return df if with_row_id else df.drop(ROW_ID)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -142,7 +154,7 @@ def missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """External scores with missing values filled by the column's approximate median."""
     apps = tables.read_raw(spark, data_dir, "applications").select(config.KEY, *config.MEDIAN_IMPUTED)
-    return clean.impute_median(apps, config.MEDIAN_IMPUTED)
+    return clean.impute_median(apps, config.MEDIAN_IMPUTED, rel_error=0)
 
 
 def fill_category_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +237,53 @@ SELECT (CASE WHEN s.sk_id_curr IS NULL THEN 1 ELSE 0 END)::INT AS bureau_history
 FROM applications a LEFT JOIN seen s ON a.sk_id_curr = s.sk_id_curr
 GROUP BY 1
 """
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _median(c: str) -> str:
+    return f"(SELECT quantile_disc({_clean(c)}, 0.5) FROM applications)"
+
+
+_DOUBLE_KEPT = ["amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price", "region_population_relative",
+                "days_registration", "cnt_fam_members", "ext_source_2", "days_last_phone_change",
+                "obs_30_cnt_social_circle"]
+
+SILVER_APPLICANTS_SQL = f"""
+SELECT * EXCLUDE ({_DROPPED_PRESENT})
+    REPLACE ({", ".join(f"{_clean(c)} AS {c}" for c in _DOUBLE_KEPT)},
+             coalesce({_clean("ext_source_1")}, {_median("ext_source_1")}) AS ext_source_1,
+             coalesce({_clean("ext_source_3")}, {_median("ext_source_3")}) AS ext_source_3,
+             coalesce(housetype_mode, 'Desconocido') AS housetype_mode,
+             coalesce(wallsmaterial_mode, 'Desconocido') AS wallsmaterial_mode,
+             coalesce(emergencystate_mode, 'Desconocido') AS emergencystate_mode,
+             coalesce(occupation_type, 'Desconocido') AS occupation_type,
+             coalesce(name_type_suite, 'Unaccompanied') AS name_type_suite),
+  CASE WHEN ext_source_1 IS NULL OR isnan(ext_source_1) THEN 1 ELSE 0 END::INT AS ext_source_1_missing,
+  CASE WHEN ext_source_3 IS NULL OR isnan(ext_source_3) THEN 1 ELSE 0 END::INT AS ext_source_3_missing
+FROM applications
+"""
+
+GOLD_FEATURES_SQL = f"""
+WITH s AS ({SILVER_APPLICANTS_SQL}), r AS ({HISTORY_ROLLUP_SQL})
+SELECT s.*,
+       coalesce(r.bureau_credit_count, 0) AS bureau_credit_count,
+       coalesce(r.bureau_days_overdue_max, 0) AS bureau_days_overdue_max,
+       coalesce(r.bureau_days_overdue_mean, 0) AS bureau_days_overdue_mean,
+       coalesce(r.bureau_credit_sum_total, 0) AS bureau_credit_sum_total,
+       coalesce(r.bureau_credit_sum_debt, 0) AS bureau_credit_sum_debt,
+       coalesce(r.bureau_credit_sum_overdue, 0) AS bureau_credit_sum_overdue,
+       coalesce(r.bureau_credit_prolong_sum, 0) AS bureau_credit_prolong_sum,
+       coalesce(r.bureau_active_count, 0) AS bureau_active_count,
+       (CASE WHEN r.sk_id_curr IS NULL THEN 1 ELSE 0 END)::INT AS bureau_history_missing
+FROM s LEFT JOIN r ON s.sk_id_curr = r.sk_id_curr
+"""
+
+MEDIAN_IMPUTATION_SQL = f"""
+SELECT sk_id_curr,
+       coalesce({_clean("ext_source_1")}, {_median("ext_source_1")}) AS ext_source_1,
+       coalesce({_clean("ext_source_3")}, {_median("ext_source_3")}) AS ext_source_3
+FROM applications
+"""

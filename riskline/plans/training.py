@@ -106,14 +106,14 @@ def prepare(spark: SparkSession, data_dir: str, train_only_fit: bool = False) ->
         # training rows only, so no test row shapes the encoding. The split is a pure
         # function of row identity and seed, so each recomputation assigns alike.
         raw = tables.read_raw_with_row_id(spark, data_dir, "applications")
-        assigned_raw = split.stratified_split(raw).drop("_row_id")
+        assigned_raw = split.stratified_split(raw)
         medians = clean.median_values(assigned_raw.where(F.col("split") == "train"), config.MEDIAN_IMPUTED)
         silver = layers.clean_applications(assigned_raw, medians=medians)
         rollup = layers.rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))
         assigned = layers.to_gold(silver, rollup)
         spec = encode.fit_spec(assigned.where(F.col("split") == "train").drop("split"), medians=medians)
     path = prepared_path(spark, data_dir, variant)
-    prepared = encode.one_hot(assigned, spec, keep=(spec.key, spec.label, "split"))
+    prepared = encode.one_hot(assigned, spec, keep=(spec.key, spec.label, "split", "_row_id"))
     tables.write_table(prepared, path, mode="overwrite")
     encode.save_spec(spark, spec, spec_path(spark, data_dir, variant), mode="overwrite")
     prepared = tables.read_table(spark, path)
