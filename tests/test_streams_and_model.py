@@ -91,3 +91,18 @@ def test_ingest_stream_from_json_capture_files(spark, sf001, tmp_path):
     want = drift.accepted_lines(lines)
     assert got.count() == want.count()
     assert got.select("event_id", "features").exceptAll(want.select("event_id", "features")).count() == 0
+
+
+def test_training_does_not_depend_on_input_partitioning(spark):
+    # More rows than split-candidate sampling keeps (10,000), so sampling takes place.
+    rows = [(i, int(i % 7 == 0), float((i * 37) % 101), float(i % 13), "a" if i % 3 else "b") for i in range(15000)]
+    df = spark.createDataFrame(rows, "sk_id_curr long, target int, x double, y double, c string") \
+        .withColumn("_row_id", F.xxhash64("sk_id_curr"))
+    spec = encode.fit_spec(df)
+    enc = encode.one_hot(df, spec, keep=("sk_id_curr", "target", "_row_id"))
+    scores = []
+    for parts in (1, 7):
+        fitted = model.train(enc.repartition(parts), spec, rounds=3)
+        out = model.score(enc, fitted, spec, keep=("sk_id_curr",), output="p")
+        scores.append({r["sk_id_curr"]: r["p"] for r in out.collect()})
+    assert scores[0] == scores[1]
