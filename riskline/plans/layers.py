@@ -47,14 +47,39 @@ def to_gold(silver_applications: DataFrame, silver_rollup: DataFrame) -> DataFra
     return history.attach_history(silver_applications, silver_rollup, fill_cols=config.HISTORY_COLUMNS)
 
 
-def silver_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+# Each write of a layer goes to a new version folder and readers take the newest, so a
+# DataFrame already reading an earlier version never sees its files replaced.
+_VERSIONS: dict[str, int] = {}
+
+
+def _new_version(base: str) -> str:
+    _VERSIONS[base] = _VERSIONS.get(base, 0) + 1
+    return f"{base}/v={_VERSIONS[base]}"
+
+
+def _latest(base: str) -> str:
+    return f"{base}/v={_VERSIONS.get(base, 0)}"
+
+
+def silver_bases(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return work_path(spark, data_dir, "silver", "applications"), work_path(spark, data_dir, "silver", "bureau")
 
 
-def gold_path(spark: SparkSession, data_dir: str) -> str:
+def gold_base(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, data_dir, "gold", "features")
 
 
+def silver_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The newest written silver tables (applicants, roll-up)."""
+    apps, bureau = silver_bases(spark, data_dir)
+    return _latest(apps), _latest(bureau)
+
+
+def gold_path(spark: SparkSession, data_dir: str) -> str:
+    """The newest written gold table."""
+    return _latest(gold_base(spark, data_dir))
+
+
 # --- jobs -------------------------------------------------------------------------------
 
 ROW_ID = "_row_id"
@@ -69,15 +94,15 @@ def _raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw applicant table and write the silver applicant table."""
-    path, _ = silver_paths(spark, data_dir)
-    tables.write_table(clean_applications(_raw_applications(spark, data_dir)), path, mode="overwrite")
+    path = _new_version(silver_bases(spark, data_dir)[0])
+    tables.write_table(clean_applications(_raw_applications(spark, data_dir)), path)
     return tables.read_table(spark, path).drop(ROW_ID)
 
 
 def bronze_to_silver_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the raw credit history up per applicant and write the silver roll-up."""
-    _, path = silver_paths(spark, data_dir)
-    tables.write_table(rollup_bureau(tables.read_raw(spark, data_dir, "bureau")), path, mode="overwrite")
+    path = _new_version(silver_bases(spark, data_dir)[1])
+    tables.write_table(rollup_bureau(tables.read_raw(spark, data_dir, "bureau")), path)
     return tables.read_table(spark, path)
 
 
@@ -86,12 +111,14 @@ def silver_to_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     apps_path, bureau_path = silver_paths(spark, data_dir)
     if not _exists(spark, apps_path):
         bronze_to_silver_applications(spark, data_dir)
+    if not _exists(spark, bureau_path):
+        bronze_to_silver_bureau(spark, data_dir)
+    apps_path, bureau_path = silver_paths(spark, data_dir)
     silver_apps = tables.read_table(spark, apps_path)
-    rollup = bronze_to_silver_bureau(spark, data_dir) if not _exists(spark, bureau_path) \
-        else tables.read_table(spark, bureau_path)
-    path = gold_path(spark, data_dir)
-    tables.write_table(to_gold(silver_apps, rollup), path, mode="overwrite")
-    _GOLD_READY.add((spark.sparkContext.applicationId, path))
+    rollup = tables.read_table(spark, bureau_path)
+    path = _new_version(gold_base(spark, data_dir))
+    tables.write_table(to_gold(silver_apps, rollup), path)
+    _GOLD_READY.add((spark.sparkContext.applicationId, gold_base(spark, data_dir)))
     return tables.read_table(spark, path).drop(ROW_ID)
 
 
@@ -100,13 +127,14 @@ def raw_to_gold_features(spark: SparkSession, data_dir: str, write_silver: bool
     silver_apps = clean_applications(_raw_applications(spark, data_dir))
     rollup = rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))
     if write_silver:
-        apps_path, bureau_path = silver_paths(spark, data_dir)
-        tables.write_table(silver_apps, apps_path, mode="overwrite")
-        tables.write_table(rollup, bureau_path, mode="overwrite")
+        apps_base, bureau_base = silver_bases(spark, data_dir)
+        apps_path, bureau_path = _new_version(apps_base), _new_version(bureau_base)
+        tables.write_table(silver_apps, apps_path)
+        tables.write_table(rollup, bureau_path)
         silver_apps, rollup = tables.read_table(spark, apps_path), tables.read_table(spark, bureau_path)
-    path = gold_path(spark, data_dir)
-    tables.write_table(to_gold(silver_apps, rollup), path, mode="overwrite")
-    _GOLD_READY.add((spark.sparkContext.applicationId, path))
+    path = _new_version(gold_base(spark, data_dir))
+    tables.write_table(to_gold(silver_apps, rollup), path)
+    _GOLD_READY.add((spark.sparkContext.applicationId, gold_base(spark, data_dir)))
     return tables.read_table(spark, path).drop(ROW_ID)
 
 
@@ -119,10 +147,9 @@ def gold_table(spark: SparkSession, data_dir: str, with_row_id: bool = False) ->
     With ``with_row_id`` the raw applicant row identity ``_row_id`` is kept; it separates
     exact copies and is the same on every run.
     """
-    path = gold_path(spark, data_dir)
-    if (spark.sparkContext.applicationId, path) not in _GOLD_READY:
+    if (spark.sparkContext.applicationId, gold_base(spark, data_dir)) not in _GOLD_READY:
         raw_to_gold_features(spark, data_dir)
-    df = tables.read_table(spark, path)
+    df = tables.read_table(spark, gold_path(spark, data_dir))
     return df if with_row_id else df.drop(ROW_ID)
 
 
