@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskline.session import checkpoint_dir
 
@@ -18,3 +19,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def sample_about(df: DataFrame, id_column: str, rows: int) -> DataFrame:
+    """All rows, or if there are more than ``rows``, about that many, chosen by a hash of their id."""
+    share = rows / max(rows, df.count())
+    return df if share == 1 else df.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
