@@ -23,9 +23,14 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _trimmed(text: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def tokens(data: Column | str) -> Column:
     """Trimmed comma-separated tokens of the text (NULL for NULL text)."""
-    return F.transform(F.split(_c(data), ",", -1), lambda t: F.trim(t))
+    return F.transform(F.split(_c(data), ",", -1), _trimmed)
 
 
 def _is_nan_token(t: Column) -> Column:
@@ -61,7 +66,7 @@ def reason_from_tokens(data: Column | str, toks: Column | str) -> Column:
     all_ok = F.forall(_c(toks), lambda t: _is_number_token(t) | _is_nan_token(t))
     return (
         F.when(d.isNull(), F.lit(NULL_DATA))
-        .when(F.trim(d) == F.lit(""), F.lit(EMPTY_DATA))
+        .when(_trimmed(d) == F.lit(""), F.lit(EMPTY_DATA))
         .when(~all_ok, F.lit(BAD_TOKEN))
     )
 
@@ -92,5 +97,5 @@ def payload_text(capture_data: Column | str) -> Column:
 
 def output_probability(capture_data: Column | str) -> Column:
     """The probability a scorer returned, read from the capture line (NULL if not a number)."""
-    text = F.trim(_c(capture_data).getField("endpoint_output").getField("data"))
+    text = _trimmed(_c(capture_data).getField("endpoint_output").getField("data"))
     return F.when(_is_number_token(text), text.try_cast("double"))

@@ -9,7 +9,7 @@ of the population.
 
 Per-line work is a projection; every summary is one map-side-combined aggregate keyed
 by (batch, position), so a hot batch costs one partial row per task before the shuffle.
-The baseline's feature entries are broadcast; their number is checked on read.
+The baseline's feature entries are few, so Spark broadcasts them.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def named_values(accepted: DataFrame, features: DataFrame, n_features: int) -> D
     long = accepted.select("event_id", "capture_file",
                            F.posexplode(_bound_values(n_features)).alias("position", "value"))
     names = features.select("position", F.col("name").alias("feature"))
-    return long.join(F.broadcast(names), "position").select(
+    return long.join(names, "position").select(
         "event_id", "capture_file", F.col("position").cast("int"), "feature", "value")
 
 
@@ -93,7 +93,7 @@ def feature_means(accepted: DataFrame, features: DataFrame, n_features: int, key
     names = [c for c in long.columns if c not in ("position", "value")]
     means = long.groupBy(*names, "position").agg(F.count("value").alias("n_values"), F.avg("value").alias("mean"))
     entries = features.select("position", F.col("name").alias("feature"))
-    return means.join(F.broadcast(entries), "position").select(
+    return means.join(entries, "position").select(
         *names, F.col("position").cast("int"), "feature", "n_values", "mean")
 
 
@@ -101,7 +101,7 @@ def join_baseline(means: DataFrame, features: DataFrame) -> DataFrame:
     """Pair each batch mean with the baseline mean and deviation; non-numeric features drop."""
     numeric = features.where("numeric").select(
         "position", F.col("mean").alias("baseline_mean"), F.col("std_dev").alias("baseline_std"))
-    return means.join(F.broadcast(numeric), "position")
+    return means.join(numeric, "position")
 
 
 def mean_drift(means: DataFrame, features: DataFrame, threshold: float = config.Z_THRESHOLD) -> DataFrame:
@@ -143,7 +143,7 @@ def check_constraints(accepted: DataFrame, features: DataFrame, n_features: int)
         .alias("position", "value"))
     entries = features.select("position", F.col("name").alias("feature"), "numeric",
                               F.col("num_missing").alias("_bmissing"), F.col("min").alias("_bmin"))
-    joined = long.join(F.broadcast(entries), "position", "left")
+    joined = long.join(entries, "position", "left")
     inside = F.col("position") < F.lit(n_features)
     kinds = F.filter(F.array(
         F.when(inside & (F.col("n") < F.col("position") + 1), F.lit("missing_column")),
@@ -182,7 +182,7 @@ FILE_HOUR_PATTERN = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/[^/]*$"
 def file_hour_index(col: str = "capture_file") -> Column:
     """Whole hours since the epoch (UTC) of the YYYY/MM/DD/HH part of a capture file name."""
     def part(i: int) -> Column:
-        return F.regexp_extract(F.col(col), FILE_HOUR_PATTERN, i).cast("int")
+        return F.regexp_extract(F.col(col), FILE_HOUR_PATTERN, i).try_cast("int")
     day = F.unix_date(F.make_date(part(1), part(2), part(3)))
     return day.cast("long") * 24 + part(4)
 

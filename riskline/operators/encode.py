@@ -20,10 +20,6 @@ from riskline import config
 from riskline.functions.numeric import nan_to_null
 from riskline.operators.clean import exact_lower_medians
 
-# Most levels a categorical column may have before it must be grouped (see
-# ``profile.group_rare``); this bounds the vocabulary collected on the driver.
-MAX_LEVELS = 1_000
-
 _NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -43,27 +39,24 @@ def feature_roles(schema: T.StructType, key: str = config.KEY, label: str = conf
     return out
 
 
-def fit_vocabulary(df: DataFrame, cols: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def fit_vocabulary(df: DataFrame, cols: list[str], rare_share: float = 0.0) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
     """Distinct non-NULL levels per column (exact text, sorted by code point), first dropped.
 
-    One aggregate counts levels per column and refuses columns over ``max_levels``;
-    only then are the (bounded) levels collected.
+    With ``rare_share``, levels held by a smaller share of the rows become one, ``Other``.
+    The second result lists, for the columns where that happened, the levels that are kept.
     """
     if not cols:
-        return {}
+        return {}, {}
     pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in cols]))
-                      .alias("p")).select("p.*").where(F.col("level").isNotNull()).distinct()
-    pairs = pairs.persist()
-    too_many = pairs.groupBy("column").count().where(F.col("count") > max_levels).collect()
-    if too_many:
-        pairs.unpersist()
-        names = ", ".join(r["column"] for r in too_many)
-        raise ValueError(f"columns with more than {max_levels} levels: {names}; group rare levels first")
-    levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in pairs.collect():
-        levels[r["column"]].append(r["level"])
-    pairs.unpersist()
-    return {c: sorted(v, key=lambda s: s.encode("utf-8"))[1:] for c, v in levels.items()}
+                      .alias("p")).select("p.*").where(F.col("level").isNotNull())
+    found: dict[str, dict[str, int]] = {c: {} for c in cols}
+    for r in pairs.groupBy("column", "level").count().collect():
+        found[r["column"]][r["level"]] = r["count"]
+    least = rare_share * df.count() if rare_share else 0
+    kept = {c: sorted(lv for lv, n in levels.items() if n >= least) for c, levels in found.items()
+            if any(n < least for n in levels.values())}
+    levels = {c: {*kept[c], config.OTHER_LEVEL} if c in kept else set(found[c]) for c in cols}
+    return {c: sorted(v, key=lambda s: s.encode("utf-8"))[1:] for c, v in levels.items()}, kept
 
 
 @dataclass
@@ -74,7 +67,8 @@ class FeatureSpec:
     categorical: list[str]
     vocabulary: dict[str, list[str]]
     fill_values: dict[str, float] = field(default_factory=dict)
-    medians: dict[str, float | None] = field(default_factory=dict)
+    medians: dict[str, float | None] = field(default_factory=dict)  # fill missing external scores
+    kept_levels: dict[str, list[str]] = field(default_factory=dict)  # other levels of these columns are merged
 
     @property
     def dummies(self) -> list[tuple[str, str, str]]:
@@ -110,25 +104,34 @@ class FeatureSpec:
         return FeatureSpec(**json.loads(text))
 
 
-def fit_spec(df: DataFrame, key: str = config.KEY, label: str = config.LABEL,
-             medians: dict[str, float | None] | None = None) -> FeatureSpec:
+def fit_spec(df: DataFrame, key: str = config.KEY, label: str = config.LABEL, medians: dict[str, float | None] | None = None,
+             rare_share: float = 0.0, with_fills: bool = True) -> FeatureSpec:
     """Fit roles, vocabularies and per-feature fill values on ``df``.
 
     Fill values are the exact lower medians of the numeric features (0 for an all-NULL
-    feature); dummies never need one. A ``_row_id`` column is not a feature. ``medians`` records the cleaning medians used to
-    build ``df`` so scoring can repeat the cleaning.
+    feature); dummies never need one. A ``_row_id`` column is not a feature. ``medians`` are the
+    cleaning medians used to build ``df``, so that scoring can repeat the cleaning. By default
+    they are read off ``df``: filling a column with its median leaves the median as it is.
+    ``rare_share`` merges rare levels; without ``with_fills`` no fill values are computed.
     """
     df = df.drop("_row_id")
     roles = feature_roles(df.schema, key, label)
     numeric = [c for c, _, r in roles if r == "numeric"]
     categorical = [c for c, _, r in roles if r == "categorical"]
-    vocabulary = fit_vocabulary(df, categorical)
+    vocabulary, kept_levels = fit_vocabulary(df, categorical, rare_share)
     fills: dict[str, float] = {}
-    if numeric:
+    if numeric and with_fills:
         # Exact lower medians: the same values however the rows are partitioned or ordered.
         found = {r["column"]: r["median"] for r in exact_lower_medians(df, numeric).collect()}
         fills = {c: (float(found[c]) if found.get(c) is not None else 0.0) for c in numeric}
-    return FeatureSpec(key, label, numeric, categorical, vocabulary, fills, dict(medians or {}))
+    medians = medians or {c: fills[c] for c in config.MEDIAN_IMPUTED if c in fills}
+    return FeatureSpec(key, label, numeric, categorical, vocabulary, fills, dict(medians), kept_levels)
+
+
+def merged_level(column: str, kept: list[str]) -> Column:
+    """The level itself if it is kept, else ``Other``; NULL stays NULL."""
+    level = F.col(column)
+    return F.when(level.isNull() | level.isin(kept), level).otherwise(F.lit(config.OTHER_LEVEL))
 
 
 def encode_columns(spec: FeatureSpec) -> list[Column]:
@@ -137,7 +140,8 @@ def encode_columns(spec: FeatureSpec) -> list[Column]:
     names = spec.columns
     cols = [nan_to_null(F.col(c).cast("double")).alias(c) for c in spec.numeric]
     base = len(spec.numeric)
-    cols += [F.col(c).eqNullSafe(F.lit(lv)).cast("int").alias(names[base + j])
+    level = {c: merged_level(c, spec.kept_levels[c]) if c in spec.kept_levels else F.col(c) for c in spec.categorical}
+    cols += [level[c].eqNullSafe(F.lit(lv)).cast("int").alias(names[base + j])
              for j, (c, lv, _) in enumerate(spec.dummies)]
     return cols
 

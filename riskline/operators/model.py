@@ -21,9 +21,10 @@ from riskline.operators.encode import FeatureSpec
 VECTOR = "_features"
 
 
-# Training rows per partition: tree statistics are aggregated per partition, so
-# partitions are sized from the data, with at least one per core.
+# Training rows per partition. The number of partitions follows from the data alone: split
+# candidates are sampled per partition, so it takes part in the result.
 ROWS_PER_PARTITION = 200_000
+LEAST_PARTITIONS = 8
 # Row identity used to fix the order of training rows when present.
 ORDER_COLUMN = "_row_id"
 
@@ -54,7 +55,7 @@ def train(df: DataFrame, spec: FeatureSpec, features: list[str] | None = None,
     names = features or spec.columns
     positives, negatives = _class_counts(df, spec.label)
     weight = pos_weight if pos_weight is not None else (float(negatives) / positives if positives else 1.0)
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-(positives + negatives) // ROWS_PER_PARTITION))
+    parts = max(LEAST_PARTITIONS, -(-(positives + negatives) // ROWS_PER_PARTITION))
     order = [F.col(ORDER_COLUMN)] if ORDER_COLUMN in df.columns else []
     rows = df.select(F.col(spec.label).cast("double").alias("_label"), *_inputs(spec, names), *order) \
         .withColumn("_weight", F.when(F.col("_label") == 1.0, F.lit(weight)).otherwise(F.lit(1.0)))
@@ -110,7 +111,5 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, FeatureSp
     return model, spec, names
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/inputs/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# The part of a saved model that is written last.
+COMPLETE = "inputs/_SUCCESS"

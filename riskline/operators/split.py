@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 
 from riskline import config
 
-# Most classes a stratified split accepts (their quotas are computed on the driver).
-MAX_CLASSES = 10_000
-# Most rows of the broadcast offsets table (classes x hash buckets).
+# Most rows of the offsets table: with many classes, fewer hash buckets are enough.
 MAX_OFFSET_ROWS = 1 << 20
 
 
-def test_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, int]:
-    """Test rows per class: ceil(test_size * n) in all, floor shares first, the rest one
-    each to the largest fractional remainders, ties to the smaller label."""
-    n = sum(class_counts.values())
-    t = math.ceil(test_size * n - 1e-9)
-    quotas = {c: (t * k) // n for c, k in class_counts.items()}
-    left = t - sum(quotas.values())
-    order = sorted(class_counts, key=lambda c: (-((t * class_counts[c]) % n), c))
-    for c in order[:left]:
-        quotas[c] += 1
-    return quotas
+def test_quotas(counts: DataFrame, label: str, test_size: float) -> DataFrame:
+    """Test rows per class (``label``, ``_quota``) from rows per class (``label``, ``n``):
+    ceil(test_size * n) in all, floor shares first, the rest one each to the largest
+    fractional remainders, ties to the smaller label."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    size = math.ceil(test_size * total - 1e-9)
+    exact = F.lit(size).cast("decimal(38,0)") * F.col("n")
+    shares = counts.select(label, F.floor(exact / max(1, total)).cast("long").alias("share"), (exact % max(1, total)).alias("rest"))
+    left = size - (shares.agg(F.sum("share")).first()[0] or 0)
+    order = F.row_number().over(Window.orderBy(F.desc("rest"), label))  # over the classes, not their rows
+    return shares.select(label, (F.col("share") + (order <= left).cast("long")).alias("_quota"))
 
 
 def stratified_split(df: DataFrame, label: str = config.LABEL, test_size: float = config.TEST_SIZE,
@@ -42,25 +40,19 @@ def stratified_split(df: DataFrame, label: str = config.LABEL, test_size: float
     """
     ident = F.col(row_id) if row_id and row_id in df.columns else F.struct(*[F.col(c) for c in df.columns])
     h = F.xxhash64(F.lit(seed), ident)
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    if None in counts:
+    counts = df.groupBy(label).agg(F.count("*").alias("n"))
+    found = counts.agg(F.count("*").alias("classes"), F.sum("n").alias("rows"), F.count_if(F.col(label).isNull()).alias("nulls")).first()
+    if found["nulls"]:
         raise ValueError("the label has NULL values")
-    n = sum(counts.values())
-    quotas = test_quotas(counts, test_size)
-    cap = max(0, int(math.log2(MAX_OFFSET_ROWS // len(counts))))
-    bits = max(0, min(16, cap, math.ceil(math.log2(max(1, n / rows_per_bucket)))))
+    room = max(0, int(math.log2(MAX_OFFSET_ROWS / max(1, found["classes"]))) if found["classes"] < MAX_OFFSET_ROWS else 0)
+    bits = max(0, min(16, room, math.ceil(math.log2(max(1, (found["rows"] or 0) / rows_per_bucket)))))
     hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0))
     per_bucket = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    spark = df.sparkSession
-    quota_df = spark.createDataFrame([(c, q) for c, q in quotas.items()], f"{label} {df.schema[label].dataType.simpleString()}, _quota long")
     offsets = (per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .join(quota_df, label).drop("_n"))
-    # offsets has at most classes x 2^bits <= MAX_OFFSET_ROWS rows, so it is broadcast.
+        .join(test_quotas(counts, label, test_size), label).drop("_n"))
     within = Window.partitionBy(label, "_b").orderBy("_h", *([F.col(row_id)] if row_id and row_id in df.columns else []))
-    ranked = hashed.join(F.broadcast(offsets), [label, "_b"]).withColumn(
+    ranked = hashed.join(offsets, [label, "_b"]).withColumn(
         "_rank", F.col("_offset") + F.row_number().over(within))
     out = ranked.withColumn(split_col, F.when(F.col("_rank") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")))
     return out.drop("_h", "_b", "_offset", "_quota", "_rank")

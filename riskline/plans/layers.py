@@ -5,9 +5,9 @@
 * Silver history: the credit-bureau history rolled up to one row per applicant.
 * Gold: silver applicants with their roll-up attached and a no-history flag.
 
-Written tables live under the session's shared checkpoint folder, namespaced by the
-input folder, so later jobs (encoding, training, monitoring) read the gold layer
-instead of recomputing it.
+Written tables live under the session's shared checkpoint folder, named after the state of
+the input files, so later jobs and later runs read a layer instead of computing it again,
+until the input changes.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from riskline import config
 from riskline.functions.numeric import double_columns, normalize_nan
 from riskline.operators import clean, history
-from riskline.session import work_path
-from riskline.sources import tables
+from riskline.sources import store, tables
 
 
 def clean_applications(raw: DataFrame, medians: dict[str, float | None] | None = None,
@@ -47,124 +46,58 @@ def to_gold(silver_applications: DataFrame, silver_rollup: DataFrame) -> DataFra
     return history.attach_history(silver_applications, silver_rollup, fill_cols=config.HISTORY_COLUMNS)
 
 
-# Each write of a layer goes to a new version folder and readers take the newest, so a
-# DataFrame already reading an earlier version never sees its files replaced.
-_VERSIONS: dict[str, int] = {}
-
-
-def _new_version(base: str) -> str:
-    _VERSIONS[base] = _VERSIONS.get(base, 0) + 1
-    return f"{base}/v={_VERSIONS[base]}"
-
-
-def _latest(base: str) -> str:
-    return f"{base}/v={_VERSIONS.get(base, 0)}"
-
-
-def silver_bases(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return work_path(spark, data_dir, "silver", "applications"), work_path(spark, data_dir, "silver", "bureau")
-
-
-def gold_base(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, data_dir, "gold", "features")
-
-
-def silver_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """The newest written silver tables (applicants, roll-up)."""
-    apps, bureau = silver_bases(spark, data_dir)
-    return _latest(apps), _latest(bureau)
-
-
-def gold_path(spark: SparkSession, data_dir: str) -> str:
-    """The newest written gold table."""
-    return _latest(gold_base(spark, data_dir))
-
-
 # --- jobs -------------------------------------------------------------------------------
 
 ROW_ID = "_row_id"
 
 
 def _raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw applicants with a row identity from the scan (file path and row index): it is
-    the same on every run, tells exact copies apart, and travels into silver and gold so
-    splits and training order can be reproduced."""
+    """Raw applicants with a row identity made from their values. It travels into silver and
+    gold, so splits and training order can be reproduced."""
     return tables.read_raw_with_row_id(spark, data_dir, "applications", ROW_ID)
 
 
+def _silver_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.stored_table(spark, store.result_path(spark, data_dir, "silver", "applications", inputs=("applications",)),
+                              lambda: clean_applications(_raw_applications(spark, data_dir)))
+
+
 def bronze_to_silver_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw applicant table and write the silver applicant table."""
-    path = _new_version(silver_bases(spark, data_dir)[0])
-    tables.write_table(clean_applications(_raw_applications(spark, data_dir)), path)
-    return tables.read_table(spark, path).drop(ROW_ID)
+    """Clean the raw applicant table and write the silver applicant table. Unchanged input
+    is not written again."""
+    return _silver_applications(spark, data_dir).drop(ROW_ID)
 
 
 def bronze_to_silver_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the raw credit history up per applicant and write the silver roll-up."""
-    path = _new_version(silver_bases(spark, data_dir)[1])
-    tables.write_table(rollup_bureau(tables.read_raw(spark, data_dir, "bureau")), path)
-    return tables.read_table(spark, path)
+    """Roll the raw credit history up per applicant and write the silver roll-up. Unchanged
+    input is not written again."""
+    return store.stored_table(spark, store.result_path(spark, data_dir, "silver", "bureau", inputs=("bureau",)),
+                              lambda: rollup_bureau(tables.read_raw(spark, data_dir, "bureau")))
 
 
 def silver_to_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two silver tables into the gold feature table and write it."""
-    apps_path, bureau_path = silver_paths(spark, data_dir)
-    if not _exists(spark, apps_path):
-        bronze_to_silver_applications(spark, data_dir)
-    if not _exists(spark, bureau_path):
-        bronze_to_silver_bureau(spark, data_dir)
-    apps_path, bureau_path = silver_paths(spark, data_dir)
-    silver_apps = tables.read_table(spark, apps_path)
-    rollup = tables.read_table(spark, bureau_path)
-    path = _new_version(gold_base(spark, data_dir))
-    tables.write_table(to_gold(silver_apps, rollup), path)
-    _GOLD_READY.add((spark.sparkContext.applicationId, gold_base(spark, data_dir)))
-    return tables.read_table(spark, path).drop(ROW_ID)
+    return store.stored_table(spark, store.result_path(spark, data_dir, "gold"), lambda: to_gold(
+        _silver_applications(spark, data_dir), bronze_to_silver_bureau(spark, data_dir))).drop(ROW_ID)
 
 
 def raw_to_gold_features(spark: SparkSession, data_dir: str, write_silver: bool = False) -> DataFrame:
     """Raw tables to the gold feature table in one session; silver writes are optional."""
-    silver_apps = clean_applications(_raw_applications(spark, data_dir))
-    rollup = rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))
     if write_silver:
-        apps_base, bureau_base = silver_bases(spark, data_dir)
-        apps_path, bureau_path = _new_version(apps_base), _new_version(bureau_base)
-        tables.write_table(silver_apps, apps_path)
-        tables.write_table(rollup, bureau_path)
-        silver_apps, rollup = tables.read_table(spark, apps_path), tables.read_table(spark, bureau_path)
-    path = _new_version(gold_base(spark, data_dir))
-    tables.write_table(to_gold(silver_apps, rollup), path)
-    _GOLD_READY.add((spark.sparkContext.applicationId, gold_base(spark, data_dir)))
-    return tables.read_table(spark, path).drop(ROW_ID)
-
-
-_GOLD_READY: set[tuple[str, str]] = set()
+        return silver_to_gold_features(spark, data_dir)
+    return gold_table(spark, data_dir)
 
 
 def gold_table(spark: SparkSession, data_dir: str, with_row_id: bool = False) -> DataFrame:
-    """The gold table of this input folder, built once per application and then read.
+    """The gold table of this input as it is now: read if a run has written it, else built.
 
-    With ``with_row_id`` the raw applicant row identity ``_row_id`` is kept; it separates
-    exact copies and is the same on every run.
+    With ``with_row_id`` the raw applicant row identity ``_row_id`` is kept.
     """
-    if (spark.sparkContext.applicationId, gold_base(spark, data_dir)) not in _GOLD_READY:
-        raw_to_gold_features(spark, data_dir)
-    df = tables.read_table(spark, gold_path(spark, data_dir))
+    df = store.stored_table(spark, store.result_path(spark, data_dir, "gold"), lambda: to_gold(
+        clean_applications(_raw_applications(spark, data_dir)), rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))))
     return df if with_row_id else df.drop(ROW_ID)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed write (a ``_SUCCESS`` marker) exists at ``path``."""
-    return _exists(spark, path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
 # --- reports on the layers ---------------------------------------------------------------
 
 def drop_low_signal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +135,9 @@ def active_credit_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate of applicants with and without any credit-bureau history."""
-    gold = raw_to_gold_features(spark, data_dir)
-    return (gold.groupBy(config.HISTORY_MISSING)
+    known = tables.read_raw(spark, data_dir, "bureau").select(config.KEY).distinct().withColumn("known", F.lit(0))
+    applicants = tables.read_raw(spark, data_dir, "applications").select(config.KEY, config.LABEL).join(known, config.KEY, "left")
+    return (applicants.groupBy(F.coalesce("known", F.lit(1)).alias(config.HISTORY_MISSING))
             .agg(F.count("*").alias("applicants"), F.sum(config.LABEL).cast("long").alias("defaults"))
             .withColumn("default_rate", F.try_divide(F.col("defaults").cast("double"), F.col("applicants")))
             .orderBy(config.HISTORY_MISSING))

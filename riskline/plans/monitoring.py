@@ -18,7 +18,7 @@ from riskline.functions import vectors
 from riskline.functions.numeric import utc_day, utc_hour
 from riskline.operators import drift
 from riskline.session import work_path
-from riskline.sources import baseline, tables
+from riskline.sources import baseline, store, tables
 
 VERDICT_SCHEMA = T.ArrayType(T.StructType([T.StructField("column", T.StringType()),
                                            T.StructField("z_score", T.DoubleType())]))
@@ -220,8 +220,8 @@ def drift_monitor_latest_capture(spark: SparkSession, data_dir: str, as_of: dt.d
                                  on_drift=None) -> DataFrame:
     """The scheduled drift check: newest fresh capture file against the newest baseline.
 
-    The verdict is appended to the verdict log; on drift, ``on_drift(spark, data_dir,
-    batch)`` is called once (by default a retraining request is recorded for the batch).
+    The verdict is appended to a log that lasts from run to run; on drift,
+    ``on_drift(spark, data_dir, batch)`` is called.
     """
     capture = capture_table(spark, data_dir)
     features, n = newest_baseline(spark, data_dir)
@@ -229,19 +229,12 @@ def drift_monitor_latest_capture(spark: SparkSession, data_dir: str, as_of: dt.d
     computed = check_latest(capture, features, n, at)
     row = computed.first()
     verdict = spark.createDataFrame([row], computed.schema)
-    verdict.withColumn("checked_at", at).write.mode("append").json(work_path(spark, data_dir, "monitor", "verdicts"))
-    if row["drift_detected"]:
-        (on_drift or request_retraining)(spark, data_dir, row["batch"])
+    verdict.withColumn("checked_at", at).write.mode("append").json(store.lasting_path(spark, data_dir, "verdicts"))
+    if row["drift_detected"] and on_drift:
+        on_drift(spark, data_dir, row["batch"])
     return verdict
 
 
-def request_retraining(spark: SparkSession, data_dir: str, batch: str) -> None:
-    """Record that ``batch`` drifted and training should rerun (one row per batch)."""
-    path = work_path(spark, data_dir, "monitor", "retrain_requests")
-    spark.createDataFrame([(batch,)], "batch string").withColumn("requested_at", F.current_timestamp()) \
-        .write.mode("append").json(path)
-
-
 def monitor_schedule_replay(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                             period_hours: float = 24.0) -> DataFrame:
     """Replay the scheduled check at ``start`` (UTC if naive; default: UTC midnight of the

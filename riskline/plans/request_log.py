@@ -30,8 +30,10 @@ def applicant_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful, scored requests of known applicants, with the applicant's label."""
-    log = request_log(spark, data_dir).where(
-        (F.col("http_status") == 200) & F.col("probability").isNotNull() & ~F.isnan("probability"))
+    # Repeats are exact copies, so rows can be filtered before repeats are removed.
+    log = tables.read_raw(spark, data_dir, "prediction_log").where(
+        (F.col("http_status") == 200) & F.col("probability").isNotNull() & ~F.isnan("probability")
+        & F.col(config.KEY).isNotNull()).dropDuplicates(["request_id", "scorer"])
     return log.join(applicant_labels(spark, data_dir), config.KEY)
 
 

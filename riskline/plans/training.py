@@ -15,23 +15,15 @@ from riskline.operators import clean, encode, metrics, model, split
 from riskline.plans import layers
 from riskline.session import work_path
 from riskline.functions import vectors
-from riskline.sources import capture, matrix, report, tables
+from riskline.sources import capture, matrix, report, store, tables
 
 
 def _gold(spark: SparkSession, data_dir: str, row_id: bool = False) -> DataFrame:
     return layers.gold_table(spark, data_dir, with_row_id=row_id)
 
 
-def _features_only(df: DataFrame) -> DataFrame:
-    return df.drop("_row_id")
-
-
-def spec_path(spark: SparkSession, data_dir: str, variant: str = "all_rows") -> str:
-    return work_path(spark, data_dir, "spec", variant)
-
-
-def model_path(spark: SparkSession, data_dir: str, name: str = "candidate") -> str:
-    return work_path(spark, data_dir, "models", name)
+# Boosting rounds, and the share of rows below which a category level is merged (0: never).
+ROUNDS, RARE_SHARE = config.GBT_ROUNDS, 0.0
 
 
 # --- roles, vocabulary and spec ----------------------------------------------------------
@@ -42,35 +34,38 @@ def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(roles, "column string, position int, role string")
 
 
-def _fit_all_rows(spark: SparkSession, data_dir: str) -> encode.FeatureSpec:
-    spec = encode.fit_spec(_gold(spark, data_dir))
-    encode.save_spec(spark, spec, spec_path(spark, data_dir), mode="overwrite")
-    return spec
+def _variant(train_only_fit: bool = False, rare_share: float = RARE_SHARE) -> str:
+    return ("train_only_fit" if train_only_fit else "all_rows") + (f"_rare_{rare_share:g}" if rare_share else "")
+
+
+def _store_spec(spark: SparkSession, data_dir: str, variant: str, fit) -> encode.FeatureSpec:
+    """The spec of this input as a run has stored it; fitted and stored if none has."""
+    base = store.result_path(spark, data_dir, "spec", variant)
+    if not store.versions(spark, base):
+        encode.save_spec(spark, fit(), store.new_version(base))
+    return encode.load_spec(spark, store.versions(spark, base)[-1])
 
 
-def _stored_spec(spark: SparkSession, data_dir: str) -> encode.FeatureSpec:
-    """The persisted spec of this input, fitted and stored on first use."""
-    path = spec_path(spark, data_dir)
-    if layers.path_exists(spark, path):
-        return encode.load_spec(spark, path)
-    return _fit_all_rows(spark, data_dir)
+def _stored_spec(spark: SparkSession, data_dir: str, rare_share: float = RARE_SHARE) -> encode.FeatureSpec:
+    return _store_spec(spark, data_dir, _variant(rare_share=rare_share),
+                       lambda: encode.fit_spec(_gold(spark, data_dir), rare_share=rare_share))
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of the gold table's categorical columns, first level of each dropped."""
-    spec = encode.fit_spec(_gold(spark, data_dir))
+    spec = encode.fit_spec(_gold(spark, data_dir), with_fills=False)
     return encode.vocabulary_table(spark, spec)
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows with each categorical column replaced by its dummies."""
     gold = _gold(spark, data_dir)
-    return encode.one_hot(gold, encode.fit_spec(gold))
+    return encode.one_hot(gold, encode.fit_spec(gold, with_fills=False))
 
 
 def fit_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the feature spec on all gold rows, persist it, and list it."""
-    return encode.spec_table(spark, _fit_all_rows(spark, data_dir))
+    return encode.spec_table(spark, _stored_spec(spark, data_dir))
 
 
 def apply_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,37 +84,35 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.stratified_split(gold).select(config.KEY, config.LABEL, "split")
 
 
-def prepared_path(spark: SparkSession, data_dir: str, variant: str) -> str:
-    return work_path(spark, data_dir, "prepared", variant)
-
-
-def prepare(spark: SparkSession, data_dir: str, train_only_fit: bool = False) -> tuple[DataFrame, encode.FeatureSpec]:
+def prepare(spark: SparkSession, data_dir: str, train_only_fit: bool = False,
+            rare_share: float = RARE_SHARE) -> tuple[DataFrame, encode.FeatureSpec]:
     """Encode and split the gold rows; write the prepared table, the spec and the
-    label-first train and test matrices. Returns the prepared table and the spec."""
-    variant = "train_only_fit" if train_only_fit else "all_rows"
+    label-first train and test matrices. Returns the prepared table and the spec.
+
+    ``rare_share`` merges category levels held by a smaller share of rows before encoding.
+    """
+    variant = _variant(train_only_fit, rare_share)
     if not train_only_fit:
-        gold = _gold(spark, data_dir, row_id=True)
-        spec = encode.fit_spec(_features_only(gold))
-        assigned = split.stratified_split(gold)
+        spec = _stored_spec(spark, data_dir, rare_share)
+        assigned = lambda: split.stratified_split(_gold(spark, data_dir, row_id=True))
     else:
         # Split the raw rows first, then fit the cleaning medians and the spec on the
-        # training rows only, so no test row shapes the encoding. The split is a pure
-        # function of row identity and seed, so each recomputation assigns alike.
-        raw = tables.read_raw_with_row_id(spark, data_dir, "applications")
-        assigned_raw = split.stratified_split(raw)
-        medians = clean.median_values(assigned_raw.where(F.col("split") == "train"), config.MEDIAN_IMPUTED)
-        silver = layers.clean_applications(assigned_raw, medians=medians)
-        rollup = layers.rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))
-        assigned = layers.to_gold(silver, rollup)
-        spec = encode.fit_spec(assigned.where(F.col("split") == "train").drop("split"), medians=medians)
-    path = prepared_path(spark, data_dir, variant)
-    prepared = encode.one_hot(assigned, spec, keep=(spec.key, spec.label, "split", "_row_id"))
-    tables.write_table(prepared, path, mode="overwrite")
-    encode.save_spec(spark, spec, spec_path(spark, data_dir, variant), mode="overwrite")
-    prepared = tables.read_table(spark, path)
+        # training rows only, so no test row shapes the encoding.
+        def cleaned() -> DataFrame:
+            raw = split.stratified_split(tables.read_raw_with_row_id(spark, data_dir, "applications"))
+            medians = clean.median_values(raw.where(F.col("split") == "train"), config.MEDIAN_IMPUTED)
+            rollup = layers.rollup_bureau(tables.read_raw(spark, data_dir, "bureau"))
+            return layers.to_gold(layers.clean_applications(raw, medians=medians), rollup)
+
+        assigned = lambda: store.stored_table(spark, store.result_path(spark, data_dir, "assigned", variant), cleaned)
+        spec = _store_spec(spark, data_dir, variant, lambda: encode.fit_spec(
+            assigned().where(F.col("split") == "train").drop("split"), rare_share=rare_share))
+    prepared = store.stored_table(spark, store.result_path(spark, data_dir, "prepared", variant), lambda: encode.one_hot(
+        assigned(), spec, keep=(spec.key, spec.label, "split", "_row_id")))
     for part in ("train", "test"):
-        matrix.write_matrix(prepared.where(F.col("split") == part), work_path(spark, data_dir, "matrices", variant, part),
-                            spec.label, spec.columns, mode="overwrite")
+        base = store.result_path(spark, data_dir, "matrices", variant, part)
+        if not store.versions(spark, base):
+            matrix.write_matrix(prepared.where(F.col("split") == part), store.new_version(base), spec.label, spec.columns)
     return prepared, spec
 
 
@@ -140,51 +133,55 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     _, spec = prepare(spark, data_dir)
     parts = []
     for part in ("train", "test"):
-        back = matrix.read_matrix(spark, work_path(spark, data_dir, "matrices", "all_rows", part), spec.label, spec.columns)
+        back = matrix.read_matrix(spark, store.versions(
+            spark, store.result_path(spark, data_dir, "matrices", _variant(), part))[-1], spec.label, spec.columns)
         parts.append(back.withColumn("split", F.lit(part)))
     return tables.union_parts(parts)
 
 
 # --- training, evaluation and the gate -----------------------------------------------------
 
-_TRAINED: set[tuple[str, str]] = set()
+def model_base(spark: SparkSession, data_dir: str, name: str, rounds: int = ROUNDS) -> str:
+    """Where the versions of a model lie that was trained on the present input."""
+    return store.result_path(spark, data_dir, "models", f"{name}_{rounds}")
 
 
-def _train(spark: SparkSession, data_dir: str, name: str = "candidate",
-           force: bool = False) -> tuple[DataFrame, encode.FeatureSpec, object]:
-    """Prepare and fit the model ``name`` once per application; later calls load the
-    saved model and read the prepared table, unless ``force`` asks for a new fit."""
-    path = model_path(spark, data_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    if not force and key in _TRAINED and model.model_exists(spark, path):
-        fitted, spec, _ = model.load_model(spark, path)
-        return tables.read_table(spark, prepared_path(spark, data_dir, "all_rows")), spec, fitted
+def _train(spark: SparkSession, data_dir: str, name: str = "candidate", force: bool = False,
+           rounds: int = ROUNDS) -> tuple[DataFrame, encode.FeatureSpec, object]:
+    """Prepare and fit the model ``name`` and save it. If any run has saved it for the present
+    input, it is loaded instead, unless ``force`` asks for a new fit."""
+    base = model_base(spark, data_dir, name, rounds)
+    saved = store.versions(spark, base, model.COMPLETE)
     prepared, spec = prepare(spark, data_dir)
-    fitted = model.train(prepared.where(F.col("split") == "train"), spec)
-    model.save_model(spark, fitted, spec, path, overwrite=True)
-    _TRAINED.add(key)
+    if saved and not force:
+        fitted, spec, _ = model.load_model(spark, saved[-1])
+        return prepared, spec, fitted
+    fitted = model.train(prepared.where(F.col("split") == "train"), spec, rounds=rounds)
+    model.save_model(spark, fitted, spec, store.new_version(base))
     return prepared, spec, fitted
 
 
-def trained_model(spark: SparkSession, data_dir: str):
-    """The saved candidate model of this input (trained on first use)."""
-    _train(spark, data_dir)
-    return model.load_model(spark, model_path(spark, data_dir))
+def trained_model(spark: SparkSession, data_dir: str, rounds: int = ROUNDS):
+    """The saved candidate model of this input with its spec and inputs (trained on first use)."""
+    base = model_base(spark, data_dir, "candidate", rounds)
+    if not store.versions(spark, base, model.COMPLETE):
+        _train(spark, data_dir, rounds=rounds)
+    return model.load_model(spark, store.versions(spark, base, model.COMPLETE)[-1])
 
 
-def train_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_gbt_classifier(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Fit the class-weighted boosted trees on the training rows; score those rows."""
-    prepared, spec, fitted = _train(spark, data_dir)
+    prepared, spec, fitted = _train(spark, data_dir, rounds=rounds)
     train_rows = prepared.where(F.col("split") == "train")
     return model.score(train_rows, fitted, spec, output="probability", keep=(spec.key, spec.label))
 
 
 def train_evaluate_gate(spark: SparkSession, data_dir: str, model_name: str = "candidate",
-                        retrain: bool = False) -> DataFrame:
+                        retrain: bool = False, rounds: int = ROUNDS) -> DataFrame:
     """Prepare, train, score the hold-out, compute AUC, precision and recall, and gate.
     The evaluation report is written; the model is registered only if it passes. With
     ``retrain`` a new model is fitted even if this run already has one."""
-    prepared, spec, fitted = _train(spark, data_dir, model_name, force=retrain)
+    prepared, spec, fitted = _train(spark, data_dir, model_name, retrain, rounds)
     test_rows = prepared.where(F.col("split") == "test")
     scored_path = work_path(spark, data_dir, "scores", "holdout")
     tables.write_table(model.score(test_rows, fitted, spec, output="probability", keep=(spec.label,)), scored_path,
@@ -202,16 +199,16 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str, model_name: str = "c
         "auc double, precision double, recall double, n_train bigint, n_test bigint")
     gated = metrics.quality_gate(out)
     if gated.first()["passed"]:
-        model.save_model(spark, fitted, spec, model_path(spark, data_dir, "registered"), overwrite=True)
+        model.save_model(spark, fitted, spec, store.new_version(model_base(spark, data_dir, "registered", rounds)))
     return gated
 
 
 # --- scoring --------------------------------------------------------------------------------
 
-def batch_score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score_applicants(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Score every gold applicant with the saved model, add a risk level, and append the
     input vectors and outputs to the capture store."""
-    fitted, spec, names = trained_model(spark, data_dir)
+    fitted, spec, names = trained_model(spark, data_dir, rounds)
     gold = _gold(spark, data_dir, row_id=True)
     encoded = encode.one_hot(gold, spec, keep=(spec.key, "_row_id"))
     scored_path = work_path(spark, data_dir, "scores", "applicants")
@@ -227,17 +224,16 @@ def batch_score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score gold rows with the fitted model, save it with its spec, load both in a
-    fresh session and score the same rows again."""
-    fitted, spec, names = trained_model(spark, data_dir)
-    path = model_path(spark, data_dir, "roundtrip")
-    model.save_model(spark, fitted, spec, path, names, overwrite=True)
-    fresh = spark.newSession()
-    loaded, spec2, names2 = model.load_model(fresh, path)
-    gold = _gold(spark, data_dir)
-    encoded = encode.one_hot(gold, spec, keep=(spec.key,))
-    before = model.score(encoded, fitted, spec, names, output="probability_before", keep=(spec.key, *names))
+def model_roundtrip(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Score gold rows with the model as it was fitted (or last loaded), save it with its
+    spec, load both in a fresh session and score the same rows again."""
+    _, spec, fitted = _train(spark, data_dir, rounds=rounds)
+    path = store.new_version(model_base(spark, data_dir, "roundtrip", rounds))
+    model.save_model(spark, fitted, spec, path)
+    loaded, spec2, names2 = model.load_model(spark.newSession(), path)
+    encoded = encode.one_hot(_gold(spark, data_dir), spec, keep=(spec.key,))
+    before = model.score(encoded, fitted, spec, output="probability_before",
+                         keep=(spec.key, *spec.columns))
     after = model.score(before, loaded, spec2, names2, output="probability_after",
                         keep=(spec.key, "probability_before"))
     return after.select(spec.key, "probability_before", "probability_after")

@@ -64,11 +64,15 @@ def run_id(spark: SparkSession) -> str:
     return re.sub(r"[^A-Za-z0-9_-]", "_", spark.sparkContext.applicationId)
 
 
+def folder_tag(data_dir: str) -> str:
+    """A short name for an input folder."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path under the shared folder for this run, namespaced by the input folder.
 
     Each application writes below its own run folder, so a job that replaces one of its
     outputs only ever replaces what this same run wrote.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return "/".join([checkpoint_dir(spark), "riskline", run_id(spark), tag, *parts])
+    return "/".join([checkpoint_dir(spark), "riskline", run_id(spark), folder_tag(data_dir), *parts])

@@ -3,7 +3,7 @@
 A baseline row holds ``features``: an ordered list of {name, inferred_type,
 numerical_statistics}; string features have no statistics. The newest baseline (latest
 ``created_at``) is the one monitoring compares with. Its feature list is small (one entry
-per model input), which bounds every broadcast of it.
+per model input), so Spark sends it to every task by itself.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from riskline.sources import schemas
 
-# Upper bound on a baseline's feature list; beyond it a baseline is not broadcast.
-MAX_FEATURES = 100_000
 
 
 def feature_list(baselines: DataFrame) -> DataFrame:
@@ -35,16 +33,9 @@ def newest(baselines: DataFrame) -> DataFrame:
 
 
 def newest_features(baselines: DataFrame) -> tuple[DataFrame, int]:
-    """Feature entries of the newest baseline, and how many there are.
-
-    The count is read on the driver (one number) and checked against ``MAX_FEATURES``,
-    so callers may broadcast the entries.
-    """
+    """Feature entries of the newest baseline, and how many there are."""
     entries = feature_list(newest(baselines)).drop("baseline_id")
-    n = entries.count()
-    if n > MAX_FEATURES:
-        raise ValueError(f"baseline has {n} features, more than {MAX_FEATURES}")
-    return entries, n
+    return entries, entries.count()
 
 
 def write_baseline(profile: DataFrame, path: str, baseline_id: str, created_at: str | None = None,

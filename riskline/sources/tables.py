@@ -23,14 +23,13 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_with_row_id(spark: SparkSession, data_dir: str, name: str, column: str = "_row_id") -> DataFrame:
-    """Read a raw table and add a stable row identity from the file scan.
+    """Read a raw table and add a row identity: a hash of all the row's values.
 
-    The id hashes the file path and the row's index within that file, so it is the
-    same on every recomputation (a lost executor re-reads the same split) and it tells
-    exact copies of a row apart.
+    It is the same wherever the files lie and however the rows are spread over them.
+    Exact copies of a row share it; nothing that depends on it can tell them apart.
     """
     df = read_raw(spark, data_dir, name)
-    return df.withColumn(column, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    return df.withColumn(column, F.xxhash64(*df.columns))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def test_capture_store_json_round_trip(spark, sf001, tmp_path):
     lines = monitoring.capture_table(spark, sf001)
     store = str(tmp_path / "store")
     capture.write_capture(lines, store)
-    back = capture.read_capture_json(spark, store, suffix=".json")
+    back = capture.read_capture_json(spark, store)
     cols = ["event_id", F.col("event_metadata.inference_time").alias("t"),
             F.col("capture_data.endpoint_input.data").alias("d"), F.col("capture_data.endpoint_output.data").alias("o")]
     assert back.count() == lines.count()

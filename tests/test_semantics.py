@@ -91,9 +91,15 @@ def test_split_sizes_under_any_partitioning(spark, parts):
         sorted(r["sk_id_curr"] for r in again.where("split = 'test'").collect())
 
 
-def test_split_quota_remainders():
-    assert split.test_quotas({0: 2772, 1: 238}, 0.2) == {0: 554, 1: 48}
-    assert split.test_quotas({0: 5, 1: 5}, 0.25) == {0: 2, 1: 1}
+def test_split_quota_remainders(spark):
+    def quotas(counts, test_size):
+        table = spark.createDataFrame(list(counts.items()), "target int, n long")
+        return {r["target"]: r["_quota"] for r in split.test_quotas(table, "target", test_size).collect()}
+
+    assert quotas({0: 2772, 1: 238}, 0.2) == {0: 554, 1: 48}
+    assert quotas({0: 5, 1: 5}, 0.25) == {0: 2, 1: 1}
+    many = quotas({i: 10**12 + i for i in range(12_000)}, 0.2)
+    assert sum(many.values()) == -(-sum(10**12 + i for i in range(12_000)) // 5)
 
 
 def test_threshold_and_gate_boundaries(spark):

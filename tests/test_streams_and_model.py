@@ -84,8 +84,8 @@ def test_ingest_stream_from_json_capture_files(spark, sf001, tmp_path):
     lines = monitoring.capture_table(spark, sf001).where(drift.is_jsonl())
     capture.write_capture(lines, store)
     base = str(tmp_path / "out")
-    stream = capture_streams.capture_json_source(spark, store, suffix=".json", max_files_per_trigger=50)
-    for q in capture_streams.ingest(stream, f"{base}/parsed", f"{base}/quarantine", f"{base}/ckpt", suffix=".json"):
+    stream = capture_streams.capture_json_source(spark, store, max_files_per_trigger=50)
+    for q in capture_streams.ingest(stream, f"{base}/parsed", f"{base}/quarantine", f"{base}/ckpt"):
         q.awaitTermination()
     got = spark.read.parquet(f"{base}/parsed")
     want = drift.accepted_lines(lines)
