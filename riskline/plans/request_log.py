@@ -182,11 +182,30 @@ def default_rate_by_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("defaults").cast("double") / F.col("n_rows")).alias("default_rate"), "mean_probability")
 
 
+def score_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per path and tenth of the probability scale: rows, realised defaults, and the precision
+    and recall that a threshold at the band's lower end would give."""
+    band = F.least(F.floor(F.col("probability") * 10).cast("int"), F.lit(9))
+    # The product may round across a band's edge; the edge itself decides.
+    band = F.when((band < 9) & (F.col("probability") >= (band + 1) / 10), band + 1).when(F.col("probability") < band / 10, band - 1).otherwise(band)
+    bands = scored_rows(spark, data_dir).groupBy("scorer", band.alias("band")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col(config.LABEL) == 1).alias("defaults"),
+        F.avg("probability").alias("mean_probability"))
+    above = Window.partitionBy("scorer").orderBy(F.desc("band"))  # at most ten rows a path
+    return bands.select(
+        "scorer", "band", "n_rows", "defaults", (F.col("defaults") / F.col("n_rows")).alias("default_rate"), "mean_probability",
+        (F.sum("defaults").over(above) / F.sum("n_rows").over(above)).alias("precision"),
+        F.coalesce(F.try_divide(F.sum("defaults").over(above), F.sum("defaults").over(Window.partitionBy("scorer"))),
+                   F.lit(0.0)).alias("recall"))
+
+
 def evaluation_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics report of the endpoint's logged scores, written as nested JSON and read back."""
+    """Metrics report of the endpoint's logged scores, written as nested JSON and read back.
+    The gate's decision, taken from the written AUC, is stored beside it."""
     rows = scored_rows(spark, data_dir).where(F.col("scorer") == F.lit(config.ENDPOINT))
     path = work_path(spark, data_dir, "reports", "endpoint_evaluation")
     report.write_report(metrics.evaluation_report(rows), path, mode="overwrite")
+    metrics.quality_gate(report.read_metric(spark, path).withColumnRenamed("value", "auc")).write.mode("overwrite").json(f"{path}_gate")
     return report.read_report(spark, path)
 
 
@@ -339,3 +358,16 @@ SELECT count(*) AS n_requests, count(*) FILTER (WHERE abs_diff < 0.0001) AS n_ma
        avg(api_latency_ms) / avg(endpoint_latency_ms) AS latency_ratio
 FROM p
 """
+
+SCORE_GAINS_SQL = f"""
+WITH labels AS (SELECT DISTINCT sk_id_curr, target FROM applications),
+s AS (
+  SELECT d.scorer, d.probability, l.target, least(9, (SELECT count(*) FROM range(1, 10) r(i) WHERE d.probability >= r.i / 10.0)) AS band
+  FROM ({_DISTINCT_LOG}) d JOIN labels l USING (sk_id_curr) WHERE d.http_status = 200 AND d.probability IS NOT NULL),
+b AS (
+  SELECT scorer, band, count(*) AS n_rows, sum(target) AS defaults, avg(probability) AS mean_probability FROM s GROUP BY ALL)
+SELECT scorer, CAST(band AS INTEGER) AS band, n_rows, CAST(defaults AS BIGINT) AS defaults, defaults / n_rows AS default_rate, mean_probability,
+  sum(defaults) OVER above / sum(n_rows) OVER above AS "precision",
+  coalesce(sum(defaults) OVER above / nullif(sum(defaults) OVER (PARTITION BY scorer), 0), 0) AS recall
+FROM b WINDOW above AS (PARTITION BY scorer ORDER BY band DESC)
+"""

@@ -203,6 +203,26 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str, model_name: str = "c
     return gated
 
 
+def candidate_vs_serving(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Compare the candidate with the model in service on the same held-out applicants, those
+    that the service has scored; its latest answer to each counts."""
+    prepared, spec, fitted = _train(spark, data_dir, rounds=rounds)
+    # Copies of an applicant's row may lie on both sides of the split; then it is not held out.
+    held_out = prepared.groupBy(spec.key).agg(F.every(F.col("split") == "test").alias("held_out")).where("held_out").select(spec.key)
+    candidate = model.score(prepared.join(held_out, spec.key, "left_semi"), fitted, spec, output="candidate", keep=(spec.key, spec.label)).groupBy(
+        spec.key).agg(F.first(spec.label).alias(spec.label), F.first("candidate").alias("candidate"))
+    serving = tables.read_raw(spark, data_dir, "prediction_log").where(
+        (F.col("scorer") == config.ENDPOINT) & (F.col("http_status") == 200) & F.col("probability").isNotNull()).groupBy(spec.key).agg(
+        F.max_by("probability", F.struct("requested_at", "request_id")).alias("serving"))
+    scores = candidate.join(serving, spec.key).select(spec.label, F.explode(F.create_map(
+        F.lit("candidate"), "candidate", F.lit("serving"), "serving")).alias("model", "probability"))
+    auc = metrics.roc_auc(scores, by=("model",))
+    hits = metrics.precision_recall(metrics.classify(scores), by=("model",))
+    return auc.join(hits, "model").select(
+        "model", F.col("n_rows").alias("n_applicants"), "positives", "auc", "precision", "recall",
+        F.coalesce(F.col("auc") >= config.MIN_AUC, F.lit(False)).alias("passed"))
+
+
 # --- scoring --------------------------------------------------------------------------------
 
 def batch_score_applicants(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:

@@ -119,6 +119,37 @@ def test_capture_files_are_found_by_the_default_reader(spark, sf001, tmp_path):
     assert back.where(~F.col("capture_file").rlike(r"/2025/\d\d/\d\d/\d\d/[^/]+\.jsonl$")).isEmpty()
 
 
+def test_own_traffic_raises_no_drift_unless_shifted(spark, tables):
+    folder = tables("own")
+    found = {r.traffic: r for r in baselines.monitor_own_scoring(spark, folder, rounds=ROUNDS).collect()}
+    assert (found["normal"].status, found["normal"].violations) == ("ok", [])
+    assert found["normal"].rows_checked == found["shifted"].rows_checked == layers.gold_table(spark, folder).count()
+    assert found["shifted"].status == "drift_detected"
+    assert {v.column for v in found["shifted"].violations} <= {"amt_income_total", "amt_credit"}
+
+
+def test_baseline_staleness(spark, tables):
+    folder = tables("stale")
+    rows = {r.feature: r for r in baselines.baseline_staleness(spark, folder).collect()}
+    stored = {r["name"]: r for r in monitoring.newest_baseline(spark, folder)[0].collect()}
+    fresh = {r["name"]: r for r in baselines.build_monitoring_baseline(spark, folder).collect()}
+    assert set(rows) == set(stored) | set(fresh)
+    for name, row in rows.items():
+        state = ("added" if name not in stored else "removed" if name not in fresh else
+                 "compared" if stored[name].numeric else "not_numeric")
+        assert row.state == state
+        if row.z is not None:
+            assert row.z == pytest.approx(abs(fresh[name]["mean"] - stored[name]["mean"]) / stored[name].std_dev)
+        assert row.stale == (state in ("added", "removed") or (row.z or 0) > 3)
+
+
+def test_candidate_and_serving_model_see_the_same_applicants(spark, sf001):
+    rows = {r.model: r for r in training.candidate_vs_serving(spark, sf001, rounds=ROUNDS).collect()}
+    assert set(rows) == {"candidate", "serving"}
+    assert rows["candidate"][1:3] == rows["serving"][1:3] and rows["serving"].n_applicants > 10
+    assert all(r.passed == (r.auc is not None and r.auc >= 0.7) for r in rows.values())
+
+
 def test_white_space_around_tokens(spark):
     from riskline.functions import vectors
     row = spark.createDataFrame([("1,\t2\n, nan\r",)], "d string").select(
