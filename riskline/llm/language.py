@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 TRAINING_ROWS = 20_000  # documents to learn from, about
 MODEL_TRIGRAMS = 200_000  # the most frequent ones form the model
 SMOOTHING = 0.5  # added to every trigram count
-LEAST_SHARE = 0.5  # of its words that a document's main language must explain to be kept
+LEAST_SHARE = 0.3  # of its words that a document's main language must explain to be kept
 MEMO_ENTRIES = 300_000
 
 _words = re.compile(r"[^\W\d_]+").findall
