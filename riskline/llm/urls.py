@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm.shared import read
+from riskline.llm.shared import checkpointed, read
 
 # Verdict, host and path: a rule fits its host and all subdomains, for paths that begin so.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -55,8 +55,8 @@ def reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     """
     pages = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("int").alias("bad")).where("host != '' and bad in (0, 1)")
     seen = pages.groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
-    counts = hosts.join(seen, "host", "left").select(*_levels(F.col("host")), F.coalesce("pages", F.lit(0)).alias("pages"),
-                                                     F.coalesce("bad", F.lit(0)).alias("bad"))
+    counts = checkpointed(hosts.join(seen, "host", "left").select(
+        *_levels(F.col("host")), F.coalesce("pages", F.lit(0)).alias("pages"), F.coalesce("bad", F.lit(0)).alias("bad")))
     total = counts.agg(F.sum("pages"), F.sum("bad")).first()
     prior = counts.select("suffix").distinct().withColumn("prior", F.lit(((total[1] or 0) + 1) / ((total[0] or 0) + 2)))
     for above, level in zip(["suffix", *LEVELS], LEVELS):
