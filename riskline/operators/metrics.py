@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskline import config
 from riskline.functions.numeric import nan_to_null
+from riskline.session import checkpointed
 
 
 def classify(df: DataFrame, score: str = "probability", threshold: float = config.RISK_THRESHOLD,
@@ -31,12 +32,12 @@ def _score_buckets(distinct_scores: DataFrame, score: str, buckets: int) -> list
 
 
 def roc_auc(df: DataFrame, label: str = config.LABEL, score: str = "probability", by: tuple[str, ...] = (),
-            buckets: int = 256) -> DataFrame:
+            rows_per_bucket: int = 100_000) -> DataFrame:
     """Exact area under the ROC curve per group: the share of (positive, negative) pairs
     in which the positive scores higher, ties counting half. NULL if a class is absent.
 
     Tied scores are collapsed first. The number of negatives below each distinct score
-    is a two-level running total: totals per score bucket (a table of groups x buckets)
+    is a two-level running total: totals per score bucket (as many as the scores need)
     give each bucket's offset, and a window inside each bucket adds the rest, so no
     single task sorts a whole group. Returns ``*by, n_rows, positives, auc``.
     """
@@ -46,7 +47,8 @@ def roc_auc(df: DataFrame, label: str = config.LABEL, score: str = "probability"
     distinct = (df.where(y.isNotNull() & F.col(score).isNotNull())
                 .groupBy(*by, score)
                 .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")))
-    splits = _score_buckets(distinct, score, buckets)
+    distinct = checkpointed(distinct)  # read three times
+    splits = _score_buckets(distinct, score, -(-distinct.count() // rows_per_bucket))
     bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_b").transform(distinct) \
         if len(splits) > 2 else distinct.withColumn("_b", F.lit(0.0))
     totals = bucketed.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))

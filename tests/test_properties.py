@@ -38,7 +38,7 @@ def test_auc_matches_pair_counting(spark, rows):
     df = spark.createDataFrame(rows, "target int, probability double")
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
-    got = metrics.roc_auc(df, buckets=4).first()["auc"]
+    got = metrics.roc_auc(df, rows_per_bucket=3).first()["auc"]
     if not pos or not neg:
         assert got is None
     else:

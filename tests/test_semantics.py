@@ -126,7 +126,7 @@ def test_auc_against_pair_counting(spark):
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    assert metrics.roc_auc(df, buckets=16).first()["auc"] == pytest.approx(want, rel=1e-12)
+    assert metrics.roc_auc(df, rows_per_bucket=20).first()["auc"] == pytest.approx(want, rel=1e-12)
 
 
 def test_precision_without_predicted_positives(spark):
