@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from riskline.llm.shared import checkpointed, read
-from riskline.session import checkpoint_dir
+from riskline.llm.shared import read
+from riskline.session import checkpoint_dir, checkpointed
 
 VERSION = "WARC/1.0\r\n"
 BLANK_LINE = "\r\n\r\n"
