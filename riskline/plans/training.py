@@ -141,18 +141,18 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- training, evaluation and the gate -----------------------------------------------------
 
-def model_base(spark: SparkSession, data_dir: str, name: str, rounds: int = ROUNDS) -> str:
+def model_base(spark: SparkSession, data_dir: str, name: str, rounds: int = ROUNDS, rare_share: float = RARE_SHARE) -> str:
     """Where the versions of a model lie that was trained on the present input."""
-    return store.result_path(spark, data_dir, "models", f"{name}_{rounds}")
+    return store.result_path(spark, data_dir, "models", f"{name}_{rounds}_{_variant(rare_share=rare_share)}")
 
 
 def _train(spark: SparkSession, data_dir: str, name: str = "candidate", force: bool = False,
-           rounds: int = ROUNDS) -> tuple[DataFrame, encode.FeatureSpec, object]:
+           rounds: int = ROUNDS, rare_share: float = RARE_SHARE) -> tuple[DataFrame, encode.FeatureSpec, object]:
     """Prepare and fit the model ``name`` and save it. If any run has saved it for the present
     input, it is loaded instead, unless ``force`` asks for a new fit."""
-    base = model_base(spark, data_dir, name, rounds)
+    base = model_base(spark, data_dir, name, rounds, rare_share)
     saved = store.versions(spark, base, model.COMPLETE)
-    prepared, spec = prepare(spark, data_dir)
+    prepared, spec = prepare(spark, data_dir, rare_share=rare_share)
     if saved and not force:
         fitted, spec, _ = model.load_model(spark, saved[-1])
         return prepared, spec, fitted
@@ -161,11 +161,11 @@ def _train(spark: SparkSession, data_dir: str, name: str = "candidate", force: b
     return prepared, spec, fitted
 
 
-def trained_model(spark: SparkSession, data_dir: str, rounds: int = ROUNDS):
+def trained_model(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, rare_share: float = RARE_SHARE):
     """The saved candidate model of this input with its spec and inputs (trained on first use)."""
-    base = model_base(spark, data_dir, "candidate", rounds)
+    base = model_base(spark, data_dir, "candidate", rounds, rare_share)
     if not store.versions(spark, base, model.COMPLETE):
-        _train(spark, data_dir, rounds=rounds)
+        _train(spark, data_dir, rounds=rounds, rare_share=rare_share)
     return model.load_model(spark, store.versions(spark, base, model.COMPLETE)[-1])
 
 
@@ -244,6 +244,29 @@ def batch_score_applicants(spark: SparkSession, data_dir: str, rounds: int = ROU
     return out
 
 
+def score_new_applicants(spark: SparkSession, data_dir: str, applicants: DataFrame, history: DataFrame,
+                         rounds: int = ROUNDS, rare_share: float = config.RARE_SHARE) -> DataFrame:
+    """Score raw applicants that training never saw, with their raw credit history.
+
+    The model and its feature spec are those saved for ``data_dir``: medians, fill values, merged
+    levels and column order come from there, and nothing is fitted on the new rows. Levels that
+    the spec doesn't know count as ``Other`` or as none. Requests go to the capture store.
+    """
+    fitted, spec, names = trained_model(spark, data_dir, rounds, rare_share)
+    gold = layers.to_gold(layers.clean_applications(applicants, medians=spec.medians), layers.rollup_bureau(history))
+    shown = ("ext_source_1", "organization_type", "bureau_credit_count", config.HISTORY_MISSING)
+    merged = {c: encode.merged_level(c, kept) for c, kept in spec.kept_levels.items()}
+    encoded = gold.select(F.struct(*(merged.get(c, F.col(c)).alias(c) for c in (spec.key, *shown))).alias("_shown"), *encode.encode_columns(spec))
+    scored = model.score(encoded, fitted, spec, names, keep=("_shown",), with_inputs=True)
+    path = store.new_version(work_path(spark, data_dir, "scores", "new_applicants"))
+    tables.write_table(scored, path)  # scored once, for the result and the capture
+    scored = tables.read_table(spark, path)
+    capture.write_capture(scored.select(*capture.capture_record(
+        F.concat(F.lit("new-"), F.col("_shown")[spec.key].cast("string")), F.current_timestamp(), vectors.format_csv(F.col("inputs")),
+        F.col("probability_of_default").cast("string"))), work_path(spark, data_dir, "capture_store", "new_applicants"))
+    return scored.select("_shown.*", "probability_of_default", metrics.risk_level(F.col("probability_of_default")).alias("risk_level"))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Score gold rows with the model as it was fitted (or last loaded), save it with its
     spec, load both in a fresh session and score the same rows again."""

@@ -80,6 +80,21 @@ def test_a_saved_model_is_used_again(spark, tables, monkeypatch):
     assert scored.where("(probability_of_default >= 0.5) != (risk_level = 'high')").isEmpty()
 
 
+def test_one_new_applicant_is_scored_without_fitting(spark, tables, monkeypatch):
+    folder = tables("intake")
+    training.trained_model(spark, folder, ROUNDS, 0.01)
+    monkeypatch.setattr(model, "train", None)
+    monkeypatch.setattr(encode, "fit_spec", None)
+    raw = spark.read.parquet(f"{folder}/applications.parquet").drop("target")
+    history = spark.read.parquet(f"{folder}/bureau.parquet")
+    everyone = {r.sk_id_curr: r for r in training.score_new_applicants(spark, folder, raw, history, ROUNDS).collect()}
+    one = raw.orderBy("sk_id_curr").limit(1)
+    alone = training.score_new_applicants(spark, folder, one, history, ROUNDS).collect()
+    assert alone == [everyone[alone[0].sk_id_curr]]
+    strange = one.withColumn("organization_type", F.lit("never seen")).withColumn("name_income_type", F.lit("new"))
+    assert training.score_new_applicants(spark, folder, strange, history, ROUNDS).first().organization_type == "Other"
+
+
 def test_one_retraining_for_each_drifted_batch(spark, tables):
     folder = tables("drifting")
     drifted = monitoring.drift_verdict(spark, folder).where("drift_detected").agg(F.max("capture_file")).first()[0]
