@@ -235,8 +235,7 @@ def drift_monitor_latest_capture(spark: SparkSession, data_dir: str, as_of: dt.d
     return verdict
 
 
-def monitor_schedule_replay(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
-                            period_hours: float = 24.0) -> DataFrame:
+def replayed_checks(spark: SparkSession, data_dir: str, start: dt.datetime | None = None, period_hours: float = 24.0) -> DataFrame:
     """Replay the scheduled check at ``start`` (UTC if naive; default: UTC midnight of the
     first file's day), ``start + period``, ... up to the newest
     file time plus one period; each run sees only files written by its check time.
@@ -253,8 +252,9 @@ def monitor_schedule_replay(spark: SparkSession, data_dir: str, start: dt.dateti
     bounds = files.agg(F.min(F.unix_micros("file_modified")).alias("lo"),
                        F.max(F.unix_micros("file_modified")).alias("hi")).first()
     if bounds["lo"] is None:
-        return spark.createDataFrame([], "check_time timestamp, status string, drift_detected boolean, "
-                                         "n_violations int, batch string, rows_checked bigint")
+        return spark.createDataFrame([], T.StructType([T.StructField("violations", VERDICT_SCHEMA)])).select(
+            F.lit(None).cast("timestamp").alias("check_time"), F.lit("").alias("status"), F.lit(False).alias("drift_detected"),
+            F.lit(0).alias("n_violations"), F.lit("").alias("batch"), F.lit(0).cast("long").alias("rows_checked"), "violations")
     day_us = 24 * 3600 * 1_000_000
     if start is None:
         first_us = bounds["lo"] // day_us * day_us  # UTC midnight of the first file's day
@@ -287,7 +287,42 @@ def monitor_schedule_replay(spark: SparkSession, data_dir: str, start: dt.dateti
         "check_time", status.alias("status"), (status == F.lit("drift_detected")).alias("drift_detected"),
         F.when(status == F.lit("drift_detected"), F.col("n_violations")).otherwise(F.lit(0)).cast("int").alias("n_violations"),
         F.when(status != F.lit("no_data"), F.col("capture_file")).alias("batch"),
-        F.when(status != F.lit("no_data"), F.col("rows_checked")).otherwise(F.lit(0)).cast("long").alias("rows_checked"))
+        F.when(status != F.lit("no_data"), F.col("rows_checked")).otherwise(F.lit(0)).cast("long").alias("rows_checked"),
+        F.when(status == F.lit("drift_detected"), F.col("violations")).otherwise(F.array().cast(VERDICT_SCHEMA)).alias("violations"))
+
+
+def monitor_schedule_replay(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
+                            period_hours: float = 24.0) -> DataFrame:
+    """What each run of the scheduled check saw and found (see ``replayed_checks``)."""
+    return replayed_checks(spark, data_dir, start, period_hours).drop("violations")
+
+
+_HISTORY = ("check_time timestamp, status string, batch string, rows_checked bigint, "
+            "violations array<struct<column: string, z_score: double>>")
+
+
+def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the check for every full hour of the capture log, log the verdicts that the lasting
+    log doesn't have yet, and return the log. The first check that finds a file drifted is due
+    to start retraining."""
+    files = capture_table(spark, data_dir).where(drift.is_jsonl())
+    hour = 3600 * 1_000_000
+    bounds = files.agg(F.min(F.unix_micros("file_modified")), F.max(F.unix_micros("file_modified"))).first()
+    base = store.lasting_path(spark, data_dir, "hourly_verdicts")
+
+    def logged() -> DataFrame:
+        written = store.versions(spark, base)
+        return spark.read.schema(_HISTORY).parquet(*written) if written else spark.createDataFrame([], _HISTORY)
+
+    if bounds[0] is not None:
+        first, last = (-(-b // hour) * hour for b in bounds)
+        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=first)
+        checks = replayed_checks(spark, data_dir, start, 1.0).where(F.unix_micros("check_time") <= last)
+        fresh = checks.join(logged().select("check_time"), "check_time", "left_anti")
+        fresh.select("check_time", "status", "batch", "rows_checked", "violations").write.parquet(store.new_version(base))
+    drifted = F.col("status") == "drift_detected"
+    earliest = F.row_number().over(Window.partitionBy("batch", "status").orderBy("check_time")) == 1  # one file's few checks
+    return logged().withColumn("retraining_due", drifted & earliest)
 
 
 # --- reference SQL (DuckDB dialect) -----------------------------------------------------------

@@ -143,6 +143,22 @@ def test_own_traffic_raises_no_drift_unless_shifted(spark, tables):
     assert {v.column for v in found["shifted"].violations} <= {"amt_income_total", "amt_credit"}
 
 
+def test_verdict_history_agrees_with_single_checks(spark, tables):
+    folder = tables("history")
+    rows = sorted(monitoring.verdict_history(spark, folder).collect())
+    assert sorted(monitoring.verdict_history(spark, folder).collect()) == rows  # repeating the checks adds nothing
+    times = [r.check_time for r in rows]
+    assert len(set(times)) == len(times) and {t.minute + t.second for t in times} == {0}
+    capture_lines = monitoring.capture_table(spark, folder)
+    features, n = monitoring.newest_baseline(spark, folder)
+    drifted = [r for r in rows if r.status == "drift_detected"]
+    assert drifted and len({r.batch for r in drifted}) == sum(r.retraining_due for r in rows)
+    for row in (rows[0], rows[-1], rows[len(rows) // 2], drifted[0]):
+        visible = capture_lines.where(F.col("file_modified") <= F.lit(row.check_time))
+        single = monitoring.check_latest(visible, features, n, F.lit(row.check_time)).first()
+        assert (single.status, single.batch, single.rows_checked, single.violations) == (row.status, row.batch, row.rows_checked, row.violations)
+
+
 def test_baseline_staleness(spark, tables):
     folder = tables("stale")
     rows = {r.feature: r for r in baselines.baseline_staleness(spark, folder).collect()}
