@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskline.session import checkpointed
 
 
-
 def _minimum(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("low"))
 
