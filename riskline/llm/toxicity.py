@@ -1,10 +1,11 @@
 """Toxic passages and a document score, by maximum-scoring segments of token log-odds.
 
-``fit`` learns from labelled texts which words and word beginnings mark toxic text: their
-log-odds under a Dirichlet prior. ``score`` runs over each whole text once and finds every
-maximal segment of positive total. A segment's total minus the logarithm of the text's
-length follows an extreme-value law in clean text, which turns the strongest evidence of any
-text, short or long, into a score from 0 to 1.
+``fit`` learns from labelled texts how much words and word beginnings speak for or against
+toxic text: their log-odds under a Dirichlet prior. ``score`` runs over each whole text once and
+finds every maximal segment of positive total. A segment's total minus the logarithm of the
+text's length is the evidence of a text, short or long. What share of the labelled texts with
+such evidence is toxic makes it a score from 0 to 1, so wrong labels and words that clean texts
+use, too, weaken the evidence but don't void it.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ THRESHOLD = 0.7  # documents with this score or more are toxic
 TRAINING_ROWS = 50_000  # labelled documents to learn from, about
 PRIOR_TOKENS = 100  # weight of the Dirichlet prior, in tokens
 MIN_SHARE, MIN_DOCUMENTS = 0.005, 3  # of toxic texts that a feature must occur in
-MIN_ODDS = 50  # how many times more often it occurs in toxic texts than in clean ones
 MIN_EVIDENCE = 30.0  # its least log-likelihood ratio
+CALIBRATION_ROWS = 5_000  # labelled documents that scores are calibrated on, about
+CLEAN_SHARE = 0.95  # of clean texts in which the running total must not rise on average
+MOST_EVIDENCE = 10.0  # either way; more makes no difference to a score
 BEGINNINGS = range(4, 9)  # characters of the word beginnings that are features
 MEMO_ENTRIES = 300_000
 
@@ -43,10 +46,18 @@ def features(word: str) -> list[str]:
 
 @dataclass
 class Model:
-    """Log-odds of the features that mark toxic text, and of any other token."""
+    """Log-odds of the features that tell toxic from clean text, and of any other token.
+
+    ``offset`` and ``slope`` turn a text's evidence into the log-odds that it is toxic.
+    """
 
     weights: dict[str, float] = field(default_factory=dict)
     other: float = -0.01
+    offset: float = 0.0
+    slope: float = 1.0
+
+    def probability(self, evidence: float) -> float:
+        return 1 / (1 + math.exp(-self.offset - self.slope * max(-MOST_EVIDENCE, min(MOST_EVIDENCE, evidence))))
 
 
 class _Weights(dict):
@@ -60,7 +71,7 @@ class _Weights(dict):
         if len(self) >= MEMO_ENTRIES:
             self.clear()
         known = [self.model.weights[f] for f in features(word) if f in self.model.weights]
-        self[word] = weight = max(known, default=self.model.other)
+        self[word] = weight = max(known, key=abs, default=self.model.other)
         return weight
 
 
@@ -88,16 +99,14 @@ def segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(totals[end] - totals[start])) for start, end in found]
 
 
-def calibrated(totals: Iterable[float], tokens: int) -> float:
-    """The chance that clean text of this length has no segments as strong as these.
+def evidence(totals: Iterable[float], tokens: int) -> float:
+    """The evidence of a text's segments.
 
-    With log-odds as scores, a clean text of n tokens has about n * exp(-s) segments of total
-    s or more, so the strongest follows a Gumbel law. Evidence beyond ln(n) adds up.
+    With log-odds as scores, a clean text of n tokens has at most about n * exp(-s) segments of
+    total s or more, so only what is beyond ln(n) is evidence. It adds up.
     """
     beyond = [total - math.log(tokens) for total in totals]
-    if not beyond:
-        return 0.0
-    return math.exp(-math.exp(min(700.0, -(sum(x for x in beyond if x > 0) or max(beyond)))))
+    return sum(x for x in beyond if x > 0) or max(beyond, default=-math.inf)
 
 
 def _signature(words: list[str]) -> int:
@@ -182,8 +191,6 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "tox
     model, words = Model(), [0, 0]
     for feature, row in of_toxic.items():
         texts, times = (of_clean[feature].texts, of_clean[feature].tokens) if feature in of_clean else (0, 0)
-        if row.texts * number[0] < MIN_ODDS * texts * number[1]:
-            continue
         if _evidence(row.texts, texts, number[1], number[0]) < MIN_EVIDENCE:
             continue
         prior = PRIOR_TOKENS * (row.tokens + times) / sum(tokens)
@@ -193,23 +200,84 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "tox
             words = [words[0] + row.tokens, words[1] + times]
     if tokens[0] > words[0] and tokens[1] > words[1]:
         model.other = min(-0.001, math.log((1 - words[0] / tokens[0]) / (1 - words[1] / tokens[1])))
+    return _calibrated(model, sample_about(rows, "signature", CALIBRATION_ROWS)) if model.weights else model
+
+
+def _measured(texts: DataFrame, model: Model) -> np.ndarray:
+    """Label, mean weight of a token and evidence of every text that has words."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _Weights(shared.value)
+        for batch in batches:
+            rows = []
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                scores = np.array([weights[word] for word in _words((text.as_py() or "").lower())])
+                if len(scores):
+                    rows.append((label, scores.mean(), evidence((total for *_, total in segments(scores)), len(scores))))
+            yield pa.RecordBatch.from_arrays([pa.array([float(r[i]) for r in rows], pa.float64()) for i in range(3)],
+                                             ["label", "mean", "evidence"])
+
+    found = texts.select("text", "label").mapInArrow(run, "label double, mean double, evidence double").collect()
+    return np.array(found, float).reshape(-1, 3)
+
+
+def _calibrated(model: Model, texts: DataFrame) -> Model:
+    """``model`` with scores that fit the labels of ``texts``.
+
+    Words of one topic or language come together. If toxic texts favour it slightly, a clean text
+    on it would add up slight evidence from every word. So all weights are lowered until the
+    total falls in nearly all clean texts.
+    """
+    found = _measured(texts, model)
+    clean = found[found[:, 0] == 0, 1]
+    rise = float(np.quantile(clean, CLEAN_SHARE)) - model.other if len(clean) else 0.0
+    if rise > -model.other:
+        model = Model({feature: weight - rise for feature, weight in model.weights.items()}, model.other - rise)
+        found = _measured(texts, model)
+    model.offset, model.slope = _logistic(np.clip(found[:, 2], -MOST_EVIDENCE, MOST_EVIDENCE), found[:, 0])
     return model
 
 
-def assess(text: str | None, weights: dict[str, float]) -> tuple[float, list[dict]]:
-    """Score and significant passages (character offsets and evidence) of one text."""
-    text = text or ""
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Offset and slope of a logistic regression, by Newton's method. A normal prior around 0 and 1,
+    the values for exact log-odds, decides where there are few texts."""
+    rows, prior = np.column_stack([np.ones_like(x), x]), np.array([0.0, 1.0])
+
+    def loss(at: np.ndarray) -> float:
+        z = rows @ at
+        return float(np.sum(np.logaddexp(0, z) - y * z) + np.sum((at - prior) ** 2) / 2)
+
+    found = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-rows @ found))
+        step = np.linalg.solve((rows.T * (p * (1 - p))) @ rows + np.eye(2), rows.T @ (p - y) + found - prior)
+        while np.abs(step).max() > 1e-9 and loss(found - step) > loss(found):
+            step /= 2
+        found = found - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(found[0]), max(0.0, float(found[1]))
+
+
+def assess(text: str | None, weights: _Weights) -> tuple[float, list[dict]]:
+    """Score and toxic passages (character offsets and evidence) of one text."""
+    text, model = text or "", weights.model
     lowered = text.lower()
     scores = np.array([weights[word] for word in _words(lowered)])
     found = segments(scores)
-    score = calibrated((total for *_, total in found), len(scores))
-    found = [s for s in found if s[2] > math.log(len(scores))]
     if not found:
+        return 0.0, []
+    score = model.probability(evidence((total for *_, total in found), len(scores)))
+    passages = [s for s in found if model.probability(s[2] - math.log(len(scores))) > 0.5]
+    if not passages and score > 0.5:  # only together are they enough
+        passages = found
+    if not passages:
         return score, []
     spans = [m.span() for m in re.finditer(r"\w+", lowered if len(lowered) == len(text) else text)]
     last = len(spans) - 1
     return score, [{"start": spans[min(first, last)][0], "end": spans[min(end - 1, last)][1], "evidence": total}
-                   for first, end, total in found]
+                   for first, end, total in passages]
 
 
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -79,3 +79,42 @@ def test_documents_held_out_from_training(spark, data_root):
     assert len(rows) > 1000
     hits = sum(r.toxic and r.predicted for r in rows)
     assert hits / sum(r.toxic for r in rows) > 0.85 and hits / sum(r.predicted for r in rows) > 0.85
+
+
+@pytest.mark.parametrize("share, wrong, in_toxic, in_clean", [(0.5, 0.04, 1, 0), (0.3, 0.05, 1, 0), (0.3, 0, 0.4, 0.01)])
+def test_wrong_labels_and_words_that_clean_texts_use(spark, share, wrong, in_toxic, in_clean):
+    """Invented texts with made-up insults; some toxic ones are labelled clean."""
+    rng = random.Random(7)
+    plain = [a + b for a in "ba ke li mo nu".split() for b in "ra se ti vo".split()]
+    insults = ["grumzog", "plurvax", "snodwick", "trabbelo"]
+    rows = []
+    for i in range(3000):
+        toxic = rng.random() < share
+        text = [rng.choice(plain) for _ in range(rng.randint(20, 200))]
+        for insult in insults:
+            if rng.random() < (in_toxic if toxic else in_clean):
+                text.insert(rng.randrange(len(text)), insult)
+        rows.append((i, " ".join(text), int(toxic), int(toxic and rng.random() >= wrong), any(w in insults for w in text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, label int, marked boolean")
+    model = toxicity.fit(docs.where("doc_id < 2000"), label_column="label")
+    found = toxicity.score(docs.where("doc_id >= 2000"), model).join(docs, "doc_id").collect()
+    hits = sum(r.toxic and r.score >= toxicity.THRESHOLD for r in found)
+    assert hits > 0.95 * sum(r.toxic and r.marked for r in found)
+    assert hits > 0.9 * sum(r.score >= toxicity.THRESHOLD for r in found)
+
+
+def test_a_topic_that_toxic_texts_favour_is_not_toxic(spark):
+    """Invented texts of two vocabularies; the toxic ones carry a made-up insult."""
+    rng = random.Random(8)
+    topics = [[a + b for a in first.split() for b in "ra se ti vo".split()] for first in ("ba ke li mo nu", "du fa go hi jo")]
+    rows = []
+    for i in range(3000):
+        toxic = rng.random() < 0.2
+        topic = topics[rng.random() < (0.6 if toxic else 0.3)]
+        text = [rng.choice(topic) for _ in range(rng.randint(20, 300))]
+        if toxic:
+            text.insert(rng.randrange(len(text)), "grumzog")
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(docs, toxicity.fit(docs.where("doc_id < 2000"))).where("doc_id >= 2000").join(docs, "doc_id").collect()
+    assert sum((r.score >= toxicity.THRESHOLD) != r.toxic for r in found) < 0.02 * len(found)
