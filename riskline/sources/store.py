@@ -9,9 +9,11 @@ concurrent reader does harm, and nothing is ever replaced.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,30 @@ def versions(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> list[s
     return [f"{base}/{name}" for name in names if not marker or system.exists(_path_and_system(spark, f"{base}/{name}/{marker}")[0])]
 
 
+def table_stream_path(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
+    """Where a stream over the files of a table goes on, its checkpoints below ``checkpoints``.
+
+    File streams know files by path alone. So once a file that was read has changed or gone,
+    the stream starts anew in a folder of its own; new files alone let it go on.
+    """
+    base = lasting_path(spark, data_dir, "table_streams", name)
+    begun = versions(spark, base, marker="")
+    if begun:
+        path, system = _path_and_system(spark, table_path(data_dir, table))
+        files, present = system.listFiles(path, True), set()
+        while files.hasNext():
+            file = files.next()
+            present.add((file.getPath().toUri().getPath(), file.getModificationTime()))
+        logs, system = _path_and_system(spark, f"{begun[-1]}/checkpoints/*/sources/0/*")
+        if not system.globStatus(logs):
+            return begun[-1]
+        lines = spark.read.text(logs.toString()).where("value like '{%'").distinct().collect()
+        read = [json.loads(line.value) for line in lines]
+        if all((unquote(urlparse(file["path"]).path), file["timestamp"]) in present for file in read):
+            return begun[-1]
+    return new_version(base)
+
+
 def stored_table(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The newest complete table below ``base``; if there is none, ``build`` it and write it."""
     if not versions(spark, base):

@@ -1,5 +1,8 @@
 """Results last from run to run, follow their input, and depend on data and seed only."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +189,33 @@ def test_white_space_around_tokens(spark):
     row = spark.createDataFrame([("1,\t2\n, nan\r",)], "d string").select(
         vectors.rejection_reason("d").alias("reason"), vectors.parse_vector("d").alias("values")).first()
     assert row.reason is None and row["values"] == [1.0, 2.0, None]
+
+
+def test_streams_over_a_rewritten_table(spark, sf001, tmp_path):
+    rows, path = pq.read_table(f"{sf001}/capture_log.parquet"), tmp_path / "capture_log.parquet"
+    shutil.copy(f"{sf001}/baseline_stats.parquet", tmp_path)
+
+    def results(data_dir):
+        ingested = capture_streams.capture_stream_ingest(spark, str(data_dir)).count()
+        return ingested, capture_streams.drift_stream_daily(spark, str(data_dir)).agg({"n_values": "sum"}).first()[0]
+
+    pq.write_table(rows.slice(0, 50), path)
+    few = results(tmp_path)
+    begun = store.table_stream_path(spark, str(tmp_path), "capture_log", "ingest")
+    assert results(tmp_path) == few and store.table_stream_path(spark, str(tmp_path), "capture_log", "ingest") == begun
+    pq.write_table(rows, path)
+    assert results(tmp_path) == results(sf001) != few
+    assert store.table_stream_path(spark, str(tmp_path), "capture_log", "ingest") != begun
+
+
+def test_streams_over_a_table_that_grows_by_files(spark, sf001, tmp_path):
+    rows, folder = pq.read_table(f"{sf001}/capture_log.parquet"), tmp_path / "capture_log.parquet"
+    folder.mkdir()
+    pq.write_table(rows.slice(0, 50), folder / "part 1.parquet")
+    few = capture_streams.capture_stream_ingest(spark, str(tmp_path)).count()
+    begun = store.table_stream_path(spark, str(tmp_path), "capture_log", "ingest")
+    pq.write_table(rows.slice(50), folder / "part 2.parquet")
+    assert store.table_stream_path(spark, str(tmp_path), "capture_log", "ingest") == begun
+    assert capture_streams.capture_stream_ingest(spark, str(tmp_path)).count() > few
+    pq.write_table(rows, folder / "part 2.parquet")
+    assert store.table_stream_path(spark, str(tmp_path), "capture_log", "ingest") != begun
