@@ -1,7 +1,7 @@
 """Written results that outlive the run that made them.
 
-A result lies under a folder named after the state of its input files, so any later run finds
-it for as long as the input stays the same, and none finds it once the input has changed. Each
+A result lies under a folder named after the state of its input files and of the code, so any
+later run finds it for as long as both stay the same, and none finds it once one has changed. Each
 write is a new version; readers take the newest complete one, so neither a failed write nor a
 concurrent reader does harm, and nothing is ever replaced.
 """
@@ -13,11 +13,12 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from functools import cache
+from importlib.resources import files
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-import riskline
 from riskline.session import checkpoint_dir, folder_tag
 from riskline.sources.tables import table_path
 
@@ -30,14 +31,31 @@ def _path_and_system(spark: SparkSession, path: str):
     return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def source_digest(folder) -> str:
+    """A digest of the Python files in and below ``folder``, a path or a package's resources."""
+    found = []
+    for item in folder.iterdir():
+        if item.is_dir():
+            found.append(f"{item.name}/ {source_digest(item)}")
+        elif item.name.endswith(".py"):
+            found.append(f"{item.name} {hashlib.sha1(item.read_bytes()).hexdigest()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
+@cache
+def code_state() -> str:
+    """A digest of the code that stored results are made by."""
+    return " ".join(source_digest(files("riskline") / name) for name in ("functions", "operators", "plans", "sources"))
+
+
 def input_state(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
-    """A digest of the tables' file names, sizes and modification times."""
-    found = [riskline.__version__]
+    """A digest of the code and of the tables' file names, sizes and modification times."""
+    found = [code_state()]
     for name in names:
         path, system = _path_and_system(spark, table_path(data_dir, name))
-        files = system.listFiles(path, True)
-        while files.hasNext():
-            file = files.next()
+        listed = system.listFiles(path, True)
+        while listed.hasNext():
+            file = listed.next()
             found.append(f"{name}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
@@ -76,9 +94,9 @@ def table_stream_path(spark: SparkSession, data_dir: str, table: str, name: str)
     begun = versions(spark, base, marker="")
     if begun:
         path, system = _path_and_system(spark, table_path(data_dir, table))
-        files, present = system.listFiles(path, True), set()
-        while files.hasNext():
-            file = files.next()
+        listed, present = system.listFiles(path, True), set()
+        while listed.hasNext():
+            file = listed.next()
             present.add((file.getPath().toUri().getPath(), file.getModificationTime()))
         logs, system = _path_and_system(spark, f"{begun[-1]}/checkpoints/*/sources/0/*")
         if not system.globStatus(logs):

@@ -219,3 +219,15 @@ def test_streams_over_a_table_that_grows_by_files(spark, sf001, tmp_path):
     assert capture_streams.capture_stream_ingest(spark, str(tmp_path)).count() > few
     pq.write_table(rows, folder / "part 2.parquet")
     assert store.table_stream_path(spark, str(tmp_path), "capture_log", "ingest") != begun
+
+
+def test_results_of_other_code_are_not_found(spark, sf001, tmp_path, monkeypatch):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "b.py").write_text("x = 1")
+    before = store.source_digest(tmp_path)
+    (tmp_path / "a" / "b.py").write_text("x = 2")
+    assert store.source_digest(tmp_path) != before
+    path = store.result_path(spark, sf001, "gold")
+    assert store.result_path(spark, sf001, "gold") == path
+    monkeypatch.setattr(store, "code_state", lambda: "other")
+    assert store.result_path(spark, sf001, "gold") != path
