@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
-from pyspark.sql.window import Window
 
+from riskline.llm.shared import numbered
 from riskline.session import checkpointed
 
 RUN = 16  # consecutive nodes that become one
@@ -76,18 +76,6 @@ def _group(first: Column) -> Column:
     return F.floor((F.col("tree") + first) / SUPERBLOCK).alias("superblocks")
 
 
-def _numbered(df: DataFrame, *order: str) -> DataFrame:
-    """``df`` with ``at``, each row's place in the order of all rows, from 0."""
-    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = checkpointed(sorted_rows.withColumn("at", F.monotonically_increasing_id()))
-    part = F.shiftright("at", 33).alias("part")
-    counts = rows.groupBy(part).agg(F.count("*").alias("size"))  # one row per partition
-    before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    inside = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    return rows.withColumn("part", part).join(counts.select("part", before.alias("before")), "part").withColumn(
-        "at", F.col("before") + inside).drop("part", "before")
-
-
 def _up(nodes: DataFrame) -> list[DataFrame]:
     """The nodes at the foot of all superblocks, from the given ones to one root per tree."""
     def tops(group: pd.DataFrame) -> pd.DataFrame:
@@ -149,13 +137,13 @@ def manifest(rows: DataFrame, columns: list[str], id_column: str = "doc_id", gro
     other = record_digest(*((received or {}).get(c, F.col(c)) for c in columns))
     group = F.coalesce(F.concat(F.lit("="), F.col(group_column).cast("string")), F.lit(""))  # keeps null first
     leaves = checkpointed(rows.select(group.alias("group"), F.col(id_column).alias("id"), leaf.alias("digest"), other.alias("other")))
-    leaves = _numbered(leaves, "group", "id", "digest")
+    leaves = numbered(leaves, "group", "id", "digest")
     trees = leaves.groupBy("group").agg(F.min("at").alias("tree"), F.count("*").alias("nodes"))
     leaves = checkpointed(leaves.join(trees, "group").select(
         "tree", (F.col("at") - F.col("tree")).alias("place"), "nodes", "digest", "id", "other"))
     levels = _up(leaves)
 
-    subroots = checkpointed(_numbered(levels[-1].select(F.col("tree").alias("group"), "digest"), "group"))
+    subroots = checkpointed(numbered(levels[-1].select(F.col("tree").alias("group"), "digest"), "group"))
     tops = subroots.select(F.lit(0).cast("long").alias("tree"), F.col("at").alias("place"),
                            F.lit(subroots.count()).cast("long").alias("nodes"), "digest")
     upper = _up(tops)
