@@ -95,7 +95,12 @@ def payload_text(capture_data: Column | str) -> Column:
     return _c(capture_data).getField("endpoint_input").getField("data")
 
 
+def parse_number(text: Column) -> Column:
+    """The number that the text is, white space around it aside; NULL for any other text."""
+    token = _trimmed(text)
+    return F.when(_is_number_token(token), token.try_cast("double"))
+
+
 def output_probability(capture_data: Column | str) -> Column:
     """The probability a scorer returned, read from the capture line (NULL if not a number)."""
-    text = _trimmed(_c(capture_data).getField("endpoint_output").getField("data"))
-    return F.when(_is_number_token(text), text.try_cast("double"))
+    return parse_number(_c(capture_data).getField("endpoint_output").getField("data"))

@@ -46,6 +46,8 @@ CAPTURE_LOG = _struct([
     ("event_version", _S),
 ])
 
+CAPTURE_STORE = _struct([("line_id", _L), ("capture_file", _S), ("file_modified", _TS), ("line", _S)])
+
 # One JSON line as the scorer's capture writes it (camelCase keys).
 _CAPTURE_IO_JSON = _struct([("observedContentType", _S), ("mode", _S), ("data", _S), ("encoding", _S)])
 CAPTURE_JSON_LINE = _struct([
@@ -73,6 +75,7 @@ RAW_TABLES = {
     "applications": APPLICATIONS,
     "bureau": BUREAU,
     "capture_log": CAPTURE_LOG,
+    "capture_store": CAPTURE_STORE,
     "prediction_log": PREDICTION_LOG,
     "baseline_stats": BASELINE_STATS,
 }

@@ -45,7 +45,7 @@ def source_digest(folder) -> str:
 @cache
 def code_state() -> str:
     """A digest of the code that stored results are made by."""
-    return " ".join(source_digest(files("riskline") / name) for name in ("functions", "operators", "plans", "sources"))
+    return " ".join(source_digest(files("riskline") / name) for name in ("functions", "operators", "plans", "sources", "streaming"))
 
 
 def input_state(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
@@ -88,9 +88,9 @@ def table_stream_path(spark: SparkSession, data_dir: str, table: str, name: str)
     """Where a stream over the files of a table goes on, its checkpoints below ``checkpoints``.
 
     File streams know files by path alone. So once a file that was read has changed or gone,
-    the stream starts anew in a folder of its own; new files alone let it go on.
+    the stream starts anew in a folder of its own, as it does with changed code; new files alone let it go on.
     """
-    base = lasting_path(spark, data_dir, "table_streams", name)
+    base = lasting_path(spark, data_dir, "table_streams", name, hashlib.sha1(code_state().encode()).hexdigest()[:12])
     begun = versions(spark, base, marker="")
     if begun:
         path, system = _path_and_system(spark, table_path(data_dir, table))
@@ -113,3 +113,28 @@ def stored_table(spark: SparkSession, base: str, build: Callable[[], DataFrame])
     if not versions(spark, base):
         build().write.parquet(new_version(base))
     return spark.read.parquet(versions(spark, base)[-1])
+
+
+# Micro-batches after which what they wrote is added up in one table.
+MERGED_BATCHES = 100
+
+
+def add_batch(base: str, batch_id: int, sums: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what one micro-batch adds to a running total below ``base``.
+
+    A repeated batch writes another attempt of the same, and readers take one attempt of each
+    batch. ``merge`` adds up rows of equal keys; now and then it makes one table of all batches so far.
+    """
+    if batch_id and batch_id % MERGED_BATCHES == 0:
+        merge(added_batches(sums.sparkSession, base, sums.schema)).write.parquet(new_version(f"{base}/{batch_id - 1:012d}-total"))
+    sums.write.parquet(new_version(f"{base}/{batch_id:012d}"))
+
+
+def added_batches(spark: SparkSession, base: str, schema) -> DataFrame:
+    """All rows below ``base`` that still have to be added up, each batch once."""
+    found: list[str] = []
+    for batch in versions(spark, base, marker=""):
+        attempts = versions(spark, batch)
+        if attempts:
+            found = [attempts[0]] if batch.endswith("-total") else [*found, attempts[0]]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)

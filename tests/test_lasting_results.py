@@ -32,11 +32,11 @@ def tables(spark, sf001, tmp_path):
 def test_files_that_each_span_the_month(spark, sf001, tmp_path, period):
     lines = monitoring.capture_table(spark, sf001)
     lines.repartition(6, F.xxhash64("event_id")).write.parquet(str(tmp_path / "in"))
-    features, n = monitoring.newest_baseline(spark, sf001)
+    features, _ = monitoring.newest_baseline(spark, sf001)
     out, progress = str(tmp_path / "sums"), str(tmp_path / "progress")
     for _ in range(2):
         capture_streams.drift_stream(capture_streams.capture_source(spark, str(tmp_path / "in"), max_files_per_trigger=1),
-                                     n, period, out, progress).awaitTermination()
+                                     period, out, progress).awaitTermination()
     assert len(store.versions(spark, out, marker="")) >= 6
     # A second and a broken attempt of a batch change nothing.
     first = store.versions(spark, store.versions(spark, out, marker="")[0])[0]

@@ -48,11 +48,11 @@ def test_ingest_stream_restart_exactly_once(spark, sf001, tmp_path):
 def test_drift_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "store")
     _split_capture_into_files(spark, sf001, src)
-    features, n = monitoring.newest_baseline(spark, sf001)
+    features, _ = monitoring.newest_baseline(spark, sf001)
     out, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
     for _ in range(2):  # the second run resumes and finds nothing new
         capture_streams.drift_stream(capture_streams.capture_source(spark, src, max_files_per_trigger=2),
-                                     n, "day", out, ckpt).awaitTermination()
+                                     "day", out, ckpt).awaitTermination()
     streamed = capture_streams.period_drift_result(spark, out, features, "day")
     batch = monitoring.period_drift(spark, sf001, "day")
     a = oracle.spark_rows(streamed, digits=17)
