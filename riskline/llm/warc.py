@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ from riskline.session import checkpoint_dir, checkpointed
 
 VERSION = "WARC/1.0\r\n"
 BLANK_LINE = "\r\n\r\n"
+LINE_ENDS = "\r\n\u0085\u2028\u2029"  # written as %.. in urls, so that none can begin a header line
 REVISIT_BYTES = 100  # shorter payloads are stored again rather than referred to
 
 
@@ -45,7 +48,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     identifier = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
     body = F.when(revisit, "").otherwise(F.col("payload"))
-    url = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    url = reduce(lambda text, char: F.replace(text, F.lit(char), F.lit(quote(char))), LINE_ENDS, F.col("url"))
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": identifier(F.col("page_id")),
@@ -82,7 +85,7 @@ _running_total = _running_total.asNondeterministic()  # depends on the rows befo
 
 
 def _field(name: str) -> Column:
-    found = F.regexp_extract("head", rf"(?im)^{name}: *(.*?) *\r?$", 1)
+    found = F.regexp_extract("head", rf"(?imd)^{name}: *(.*?) *\r?$", 1)
     return F.when(found != "", found)
 
 
@@ -125,7 +128,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parsed(raw: DataFrame) -> DataFrame:
         records = raw.withColumn("head", head).withColumn("length", F.expr(
-            r"try_cast(regexp_extract(head, '(?im)^Content-Length: *([0-9]+) *\r?$', 1) as long)")).withColumn("content", content)
+            r"try_cast(regexp_extract(head, '(?imd)^Content-Length: *([0-9]+) *\r?$', 1) as long)")).withColumn("content", content)
         revisit = _field("WARC-Type") == "revisit"
         identifier = lambda name: F.regexp_extract(_field(name), "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
         return records.select(

@@ -10,7 +10,8 @@ FAKE = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:666>\r\nCon
 PAGES = [(1, "http://a/", "x" * 150), (2, "http://b/\r\nX: y", "x" * 150), (3, None, "x" * 99), (4, "http://d/", "x" * 99),
          (5, "http://e/", None), (6, "http://f/", ""), (7, "http://g/", "é 漢字 🙂\r\n\r\n" * 20), (8, "http://h/", FAKE),
          (9, "http://i/", f"before {FAKE}{FAKE} after WARC/1.0\r\n"), (10, "http://j/", "WARC/1.0\r\n" * 300),
-         (0, "http://k/", "x" * 150), (0, "http://k/", "x" * 150), (None, "http://l/", "x" * 150), (11, "http://m/", "long " * 100_000)]
+         (0, "http://k/", "x" * 150), (0, "http://k/", "x" * 150), (None, "http://l/", "x" * 150), (12, "http://n/\u2028Content-Length: 0", "n"), (13, "http://o/\u0085WARC-Refers-To: <urn:page:5>", "o"),
+         (14, "http://p/\x0b\x0c\u2029WARC-Type: revisit\x00é", "p"), (11, "http://m/", "long " * 100_000)]
 
 
 @pytest.mark.parametrize("split", ["128m", "700"])
@@ -32,7 +33,8 @@ def test_round_trip(spark, tmp_path, split):
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("revisit", 0, b"")
         else:
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, text)
-    assert {r.page_id: r.url for r in found}[2] == "http://b/%0D%0AX: y"
+    urls = {r.page_id: r.url for r in found}
+    assert urls[2] == "http://b/%0D%0AX: y" and urls[12] == "http://n/%E2%80%A8Content-Length: 0"
 
 
 def test_no_pages(spark, tmp_path):
