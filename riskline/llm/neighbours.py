@@ -2,7 +2,8 @@
 
 A bounded sample gives the lists' centroids. A vector is filed under its nearest centroid and,
 near a boundary, under up to three more. Centroids are found through an in-memory graph, and a
-query reads just the lists whose centroid is at most a fixed ratio farther than the nearest.
+query reads just the lists whose centroid is at most a fixed ratio farther than the nearest; if
+they hold few vectors, it reads the next ones too.
 Equal vectors are one entry with its smallest ids, and large lists are cut into shards, so no
 task grows with the data.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline.llm.shared import read, sample_about
@@ -25,6 +26,7 @@ LIST_ROWS = 1_000  # vectors to a list, about, while there are fewer than MOST_L
 MOST_LISTS = 2_048
 FILED_RATIO, MOST_FILED = 1.1, 4  # a vector's further lists: how much farther, and how many in all
 SEARCH_RATIO = 1.3  # how much farther than the nearest centroid a list may be that a query reads
+LEAST_READ = 1_000  # entries of the lists that a query reads, if there are as many
 SHARD_ROWS, QUERY_ROWS = 20_000, 50_000  # most entries and queries that meet in a task, about
 GRAPH_LINKS = 12
 
@@ -81,19 +83,34 @@ class Centroids:
             found = self._distance(vectors[rows[row]], linked[row, column][:, None])[:, 0]
             distances[rows[row], linked[row, column]] = todo[rows[row], linked[row, column]] = found
 
+    def enough(self, vectors: np.ndarray, distances: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+        """``distances`` as ``near`` gives them, with as many further centroids as it takes for lists
+        of the given ``sizes`` to hold ``least`` entries."""
+        short = np.flatnonzero(np.isfinite(distances) @ sizes < least)
+        every = np.sqrt(np.maximum(1e-12, 2 - 2 * vectors[short] @ self.points.T))
+        order = np.argsort(every, axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        rows, places = np.nonzero(before < least)
+        distances[short[rows], order[rows, places]] = every[rows, order[rows, places]]
+        return distances
+
     def _distance(self, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(1e-12, 2 - 2 * np.einsum("nd,nmd->nm", vectors, self.points[nodes])))
 
 
-def _filed(rows: DataFrame, centroids: Centroids, ratio: float, most: int | None) -> DataFrame:
-    """Each row of ``node`` and ``vector`` once for every list it belongs to."""
+def _filed(rows: DataFrame, centroids: Centroids, ratio: float, most: int | None = None, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Each row of ``node`` and ``vector`` once for every list it belongs to: at most ``most``, and
+    if ``sizes`` of the lists are given, enough for ``least`` entries."""
     shared = rows.sparkSession.sparkContext.broadcast(centroids)  # at most MOST_LISTS points
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                distances = shared.value.near(_unit(_matrix(part.column(1))), ratio)
+                vectors = _unit(_matrix(part.column(1)))
+                distances = shared.value.near(vectors, ratio)
+                if sizes is not None:
+                    distances = shared.value.enough(vectors, distances, sizes, least)
                 if most and distances.shape[1] > most:
                     distances[distances > np.partition(distances, most - 1, axis=1)[:, most - 1:most]] = np.inf
                 row, number = np.nonzero(np.isfinite(distances))
@@ -149,14 +166,23 @@ def nearest(vectors: DataFrame, wanted: DataFrame, count: int = 5, id_column: st
     centroids = Centroids(sample, min(MOST_LISTS, len(sample), -(-number // LIST_ROWS)))
 
     filed = checkpointed(_filed(groups, centroids, FILED_RATIO, MOST_FILED))
-    shards = {r.list: -(-r["count"] // SHARD_ROWS) for r in filed.groupBy("list").count().collect()}
-    shards_of = F.element_at(F.array(*(F.lit(shards.get(i, 1)).cast("long") for i in range(len(centroids.points)))), F.col("list") + 1)
+    sizes = {r.list: r["count"] for r in filed.groupBy("list").count().collect()}
     queries = groups.join(asked.select("node").distinct(), "node", "left_semi")
-    blocks = -(-asked.count() // QUERY_ROWS) or 1
-    entries = filed.withColumn("shard", F.pmod(F.xxhash64("node"), shards_of)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    sought = _filed(queries, centroids, SEARCH_RATIO, None).withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0).cast("long"), shards_of - 1)))
+    # Entries lie in several lists, so this many hold enough different ones.
+    least = max(LEAST_READ, MOST_FILED * (count + 1))
+    sought = checkpointed(_filed(queries, centroids, SEARCH_RATIO, sizes=np.array([sizes.get(i, 0) for i in range(len(centroids.points))]), least=least))
+    readers = {r.list: r["count"] for r in sought.groupBy("list").count().collect()}
+
+    def parts(rows: dict[int, int], most: int) -> Column:
+        """Into how many parts a list is cut, so that none has many more than ``most`` of its ``rows``."""
+        return F.element_at(F.array(*(F.lit(-(-rows.get(i, 1) // most)).cast("long") for i in range(len(centroids.points)))), F.col("list") + 1)
+
+    def every(number: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), number - 1))
+
+    shards, blocks = parts(sizes, SHARD_ROWS), parts(readers, QUERY_ROWS)
+    entries = filed.withColumn("shard", F.pmod(F.xxhash64("node"), shards)).withColumn("block", every(blocks))
+    sought = sought.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("shard", every(shards))
     keys = ["list", "shard", "block"]
     found = sought.groupBy(*keys).cogroup(entries.groupBy(*keys)).applyInArrow(
         lambda key, left, right: _nearest_in_list(count + 1)(left, right), "query long, node long, score double")

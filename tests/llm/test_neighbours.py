@@ -50,3 +50,13 @@ def test_recall(spark, data_root, monkeypatch):
     found, expected = search(spark, rows), plain(rows, range(0, max(rows)[0] + 1, 50))
     hits = [len({i for i, _ in found[q]} & {i for i, _ in expected[q]}) / 5 for q in expected]
     assert np.mean(hits) >= 0.9
+
+
+def test_every_query_finds_enough(spark, monkeypatch):
+    """One dense cluster, and scattered vectors of which some have a list to themselves."""
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 10)
+    monkeypatch.setattr(neighbours, "LEAST_READ", 0)
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.normal(size=(300, 8)), [5.0] * 8 + rng.normal(size=(2700, 8)) / 100])
+    found = search(spark, [(i * 5, v.tolist()) for i, v in enumerate(vectors)])
+    assert len(found) == 300 and all(len(hits) == 5 for hits in found.values())
