@@ -49,3 +49,20 @@ def test_reputation(spark):
     judged = urls.judge(outcomes.withColumn("page_id", F.lit(1)), outcomes, [("allow", "third.farm.com", "/")])
     blocked = {r.host for r in judged.where("verdict = 'block'").collect()}
     assert {"bad.farm.com", "also.farm.com"} <= blocked and not blocked & {"third.farm.com", "one.fine.com", "two.fine.com"}
+
+
+def test_neighbours_under_a_public_suffix(spark):
+    """Invented shops: many bad ones under one ending say little about a new one, but much about a domain's own hosts."""
+    bad = [(f"http://shop{i}.co.uk/{j}", 1) for i in range(30) for j in range(20)] + [(f"http://h{i}.farm.co.uk/{j}", 1) for i in range(9) for j in range(20)]
+    good = [(f"http://fine{i}.co.uk/{j}", 0) for i in range(25) for j in range(20)] + [(f"http://site{i}.org/{j}", 0) for i in range(60) for j in range(20)]
+    outcomes = spark.createDataFrame(bad + good, "url string, bad int")
+    pages = spark.createDataFrame([(1, "http://new-shop.co.uk/"), (2, "http://new.farm.co.uk/"), (3, "http://10.0.0.1/"), (4, "http://other.org/")], "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in urls.judge(pages, outcomes, rules=[]).collect()}
+    assert verdicts == {1: "allow", 2: "block", 3: "allow", 4: "allow"}
+
+
+def test_levels(spark):
+    hosts = {"a.b.co.uk": ("co.uk", "b.co.uk"), "co.uk": ("co.uk", "co.uk"), "b.com": ("com", "b.com"), "com": ("com", "com"), "x.y.b.com": ("com", "b.com"),
+             "1.2.3.4": ("1.2.3.4", "1.2.3.4"), "u.github.io": ("github.io", "u.github.io")}
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r.host: (r.suffix, r.domain) for r in table.select(*urls._levels(F.col("host"), urls.SUFFIXES)).collect()} == hosts
