@@ -1,6 +1,6 @@
 """Benchmark items inside training documents, by greedy string tiling.
 
-A run of five words shared with an item is a seed. For each seeded document and item, the
+A run of five words shared with an item is a seed; a shorter item must stand whole. For each seeded document and item, the
 longest matches are marked first, each word at most once, until no run of three unmarked
 words is left in common. The share of the item's words that is marked tells whether the
 document holds it, in whatever order its parts appear.
@@ -26,9 +26,11 @@ from riskline.llm.shared import read
 SEED_WORDS = 5
 TILE_WORDS = 3  # the shortest match that counts once there is a seed
 COVERAGE = 0.8  # share of an item's words that a document must hold
-BLOCK_CHARACTERS = 16_000_000  # of benchmark text that is matched in one pass
+BLOCK_CHARACTERS = 4_000_000  # of benchmark text that is matched in one pass
 
-_words = re.compile(r"\w+").findall
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: there each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_words = re.compile(f"[{_UNSPACED}]|[^\\W{_UNSPACED}]+").findall
 
 
 def _rolling(ids: np.ndarray, length: int) -> np.ndarray:
@@ -84,28 +86,34 @@ class Matcher:
     def __init__(self, items: list[Row]):
         self.numbers: dict[str, int] = {}
         self.items: list[tuple[object, np.ndarray]] = []
-        seeds: dict[int, set[int]] = {}
+        seeds: dict[int, dict[int, set[int]]] = {}  # by length and hash, the items that hold a run
         for item_id, text in items:
             words = _words((text or "").lower())
-            if len(words) >= SEED_WORDS:
+            if len(words) >= TILE_WORDS:
                 ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64)
-                for value in _rolling(ids, SEED_WORDS).tolist():
-                    seeds.setdefault(value, set()).add(len(self.items))
+                length = min(SEED_WORDS, len(words))
+                for value in _rolling(ids, length).tolist():
+                    seeds.setdefault(length, {}).setdefault(value, set()).add(len(self.items))
                 self.items.append((item_id, ids))
-        self.seeds = seeds
-        self.hashes = np.sort(np.fromiter(seeds, np.uint64, len(seeds)))
+        self.seeds = {length: (found, np.sort(np.fromiter(found, np.uint64, len(found)))) for length, found in seeds.items()}
+
+    def _seeded(self, ids: np.ndarray) -> set[int]:
+        """Items that share a seed with a text."""
+        found: set[int] = set()
+        known = np.concatenate([[0], np.cumsum(ids > 0)])
+        for length, (seeds, hashes) in self.seeds.items():
+            whole = np.flatnonzero(known[length:] - known[:-length] == length) if len(ids) >= length else []
+            if len(whole):
+                values = np.unique(_rolling(ids, length)[whole])
+                values = values[hashes[np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)] == values]
+                found.update(*(seeds[v] for v in values.tolist()))
+        return found
 
     def find(self, text: str | None, least: float) -> list[tuple[object, float]]:
         """Items that ``text`` covers to a share of ``least`` or more."""
         words = _words((text or "").lower())
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
-        known = np.concatenate([[0], np.cumsum(ids > 0)])
-        whole = np.flatnonzero(known[SEED_WORDS:] - known[:-SEED_WORDS] == SEED_WORDS) if len(ids) >= SEED_WORDS else []
-        if not len(whole) or not self.items:
-            return []
-        values = np.unique(_rolling(ids, SEED_WORDS)[whole])
-        values = values[self.hashes[np.minimum(np.searchsorted(self.hashes, values), len(self.hashes) - 1)] == values]
-        seeded = sorted(set().union(*(self.seeds[v] for v in values.tolist())))
+        seeded = sorted(self._seeded(ids))
         hashes = _rolling(ids, TILE_WORDS) if seeded else None
         shares = ((self.items[i][0], tiled_share(ids, self.items[i][1], hashes)) for i in seeded)
         return [(item_id, share) for item_id, share in shares if share >= least]
@@ -124,7 +132,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                        item_column: str = "item_id", coverage: float = COVERAGE) -> DataFrame:
     """``doc_id``, ``item_id`` and ``coverage`` of each document that holds a benchmark item.
 
-    Items of fewer than five words, null texts among them, match nothing. Repeated rows of
+    Items of fewer than three words, null texts among them, match nothing: such words stand in any text. Repeated rows of
     ``docs`` give repeated results; a repeated item counts once. Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))

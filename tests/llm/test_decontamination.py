@@ -38,14 +38,16 @@ def test_tiles_equal_the_definition():
 def benchmark(spark):
     """Invented items."""
     rows = [(1, "Alpha beta gamma delta epsilon. Zeta eta theta iota kappa, lambda mu!"), (2, "one two three"), (3, None),
-            (4, ""), (5, " ".join(f"w{i}" for i in range(100))), (5, " ".join(f"w{i}" for i in range(100)))]
+            (4, ""), (5, " ".join(f"w{i}" for i in range(100))), (5, " ".join(f"w{i}" for i in range(100))),
+            (6, "Vier kurze neue Worte"), (7, "明日の天気は、晴れでしょうか。"), (8, "two words")]
     return spark.createDataFrame(rows, "item_id int, text string")
 
 
 ROWS = [
     (1, "Before. ZETA eta theta iota kappa lambda mu and then alpha beta gamma delta epsilon after", {1}),  # parts swapped
     (2, "alpha beta gamma delta epsilon zeta", set()),  # half of the item
-    (3, "one two three", set()), (4, None, set()), (5, "", set()),
+    (3, "one two three", {2}), (3, "one two, four three; two words", set()), (8, "a vier kurze NEUE worte b", {6}), (9, "vier kurze neue x worte", set()),
+    (10, "質問です。明日の天気は晴れでしょうか?はい", {7}), (11, "明日は晴れ、天気", set()), (4, None, set()), (5, "", set()),
     (6, "filler " * 50_000 + " ".join(f"w{i}" for i in range(90)), {5}),
     (6, "filler " * 50_000 + " ".join(f"w{i}" for i in range(90)), {5}),
     (7, " ".join(f"w{i}" for i in range(70)), set()),
@@ -61,7 +63,7 @@ def test_documents(spark, benchmark, monkeypatch, characters):
     assert sorted(map(repr, found)) == sorted(repr((d, i)) for d, _, items in ROWS for i in items)
     kept = deco.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5, 7]
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5, 7, 9, 11]
 
 
 def test_no_rows(spark, benchmark):
