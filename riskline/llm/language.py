@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskline.llm.shared import read, sample_about
+from riskline.llm.shared import read
 
 UNDETERMINED = "und"
-TRAINING_ROWS = 20_000  # documents to learn from, about
-MODEL_TRIGRAMS = 200_000  # the most frequent ones form the model
+TRAINING_ROWS = 5_000  # documents of each language to learn from, about
+MODEL_TRIGRAMS = 50_000  # of each language, its most frequent ones, that form the model
 SMOOTHING = 0.5  # added to every trigram count
 LEAST_SHARE = 0.3  # of its words that a document's main language must explain to be kept
 MEMO_ENTRIES = 300_000
@@ -120,7 +120,8 @@ def fit(texts: DataFrame, text_column: str = "text", language_column: str = "lan
     known = texts.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language"))
     counts = known.dropna().mapInArrow(run, "language string, gram string, times long").groupBy(
         "language", "gram").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "language", "gram").limit(MODEL_TRIGRAMS).collect()
+    order = Window.partitionBy("language").orderBy(F.desc("times"), "gram")
+    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= MODEL_TRIGRAMS).collect()
     languages = sorted({row.language for row in top})
     column = {language: i for i, language in enumerate(languages)}
     table: dict[str, np.ndarray] = {}
@@ -186,8 +187,12 @@ def held_out(id_column: str = "doc_id") -> F.Column:
 
 
 def fit_on_documents(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Learn from about ``rows`` documents of known language that are not held out."""
-    return fit(sample_about(docs.where(F.col("lang").isNotNull() & ~held_out()), "doc_id", rows))
+    """Learn from documents of known language that are not held out: all of a rare language, and
+    about ``rows`` of any other, chosen by a hash of their ids."""
+    known = docs.where(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "text", "lang")
+    shares = known.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return fit(known.join(F.broadcast(shares), "lang").where(place < F.col("share")))  # one row per language
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

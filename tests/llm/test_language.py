@@ -57,3 +57,15 @@ def test_documents_held_out_from_training(spark, sf01):
         spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out").collect()
     assert len(rows) > 200
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.95
+
+
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    """Many documents of one language leave room for the few of another."""
+    monkeypatch.setattr(language, "MODEL_TRIGRAMS", 60)
+    rng = random.Random(7)
+    rows = [(i, text(rng, "aa" if i % 200 else "cc", 40), "aa" if i % 200 else "cc") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_on_documents(docs, rows=20)
+    assert model.languages == ["aa", "cc"]
+    found = language.identify(docs.where("lang = 'cc'"), model).collect()
+    assert len(found) == 20 and all(r.languages[0].language == "cc" for r in found)
