@@ -25,6 +25,24 @@ def rollup_history(history: DataFrame, key: str = config.KEY, aggs=config.HISTOR
     return history.groupBy(key).agg(*exprs)
 
 
+def partial_rollup(history: DataFrame, key: str = config.KEY, aggs=config.HISTORY_AGGREGATES, active_name: str = config.ACTIVE_COUNT) -> DataFrame:
+    """The roll-up of some history in a form that can be added to that of more: a mean is kept as
+    its sum and count (``<name>_sum``, ``<name>_count``)."""
+    parts = [(f"{name}_{fn}", fn, col) for name, mean, col in aggs if mean == "avg" for fn in ("sum", "count")]
+    return rollup_history(history, key, [a for a in aggs if a[1] != "avg"] + parts, active_name)
+
+
+def merge_partial_rollups(parts: DataFrame, key: str = config.KEY, aggs=config.HISTORY_AGGREGATES) -> DataFrame:
+    """Partial roll-ups with several rows per key as one row per key."""
+    largest = {name for name, fn, _ in aggs if fn == "max"}
+    return parts.groupBy(key).agg(*((F.max if c in largest else F.sum)(c).alias(c) for c in parts.columns if c != key))
+
+
+def finish_rollup(partial: DataFrame, key: str = config.KEY, aggs=config.HISTORY_AGGREGATES, active_name: str = config.ACTIVE_COUNT) -> DataFrame:
+    """A partial roll-up with one row per key in the form that ``rollup_history`` gives."""
+    return partial.select(key, *(F.try_divide(f"{name}_sum", f"{name}_count").alias(name) if fn == "avg" else F.col(name) for name, fn, _ in aggs), active_name)
+
+
 def count_where(predicate, col: str):
     """Count of non-NULL ``col`` among rows where the predicate holds (0 if none)."""
     return F.count(F.when(predicate, F.col(col)))

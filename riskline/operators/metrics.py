@@ -31,19 +31,15 @@ def _score_buckets(distinct_scores: DataFrame, score: str, buckets: int) -> list
     return [float("-inf"), *inner, float("inf")]
 
 
-def roc_auc(df: DataFrame, label: str = config.LABEL, score: str = "probability", by: tuple[str, ...] = (),
-            rows_per_bucket: int = 100_000) -> DataFrame:
-    """Exact area under the ROC curve per group: the share of (positive, negative) pairs
-    in which the positive scores higher, ties counting half. NULL if a class is absent.
+def _ranked_scores(df: DataFrame, label: str, score: str, by: list[str], rows_per_bucket: int) -> DataFrame:
+    """Each distinct score of a group with its positives and negatives (``_pos``, ``_neg``) and the
+    numbers of both below it (``_pos_below``, ``_neg_below``).
 
-    Tied scores are collapsed first. The number of negatives below each distinct score
-    is a two-level running total: totals per score bucket (as many as the scores need)
+    These are two-level running totals: totals per score bucket (as many as the scores need)
     give each bucket's offset, and a window inside each bucket adds the rest, so no
-    single task sorts a whole group. Returns ``*by, n_rows, positives, auc``.
+    single task sorts a whole group.
     """
-    by = list(by)
     y = F.col(label)
-    df = df.withColumn(score, nan_to_null(F.col(score).cast("double")))
     distinct = (df.where(y.isNotNull() & F.col(score).isNotNull())
                 .groupBy(*by, score)
                 .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")))
@@ -51,14 +47,22 @@ def roc_auc(df: DataFrame, label: str = config.LABEL, score: str = "probability"
     splits = _score_buckets(distinct, score, -(-distinct.count() // rows_per_bucket))
     bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_b").transform(distinct) \
         if len(splits) > 2 else distinct.withColumn("_b", F.lit(0.0))
-    totals = bucketed.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
-    offsets = totals.withColumn(
-        "_offset", F.coalesce(F.sum("_bneg").over(
-            Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_bneg")
+    totals = bucketed.groupBy(*by, "_b").agg(*(F.sum(c).alias(f"{c}_bucket") for c in ("_pos", "_neg")))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_b", *(F.coalesce(F.sum(f"{c}_bucket").over(before), F.lit(0)).alias(f"{c}_offset") for c in ("_pos", "_neg")))
     within = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (bucketed.join(offsets, [*by, "_b"])
-              .withColumn("_neg_below", F.col("_offset") + F.coalesce(F.sum("_neg").over(within), F.lit(0))))
+    return bucketed.join(offsets, [*by, "_b"]).select(*by, score, "_pos", "_neg", *(
+        (F.col(f"{c}_offset") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_below") for c in ("_pos", "_neg")))
+
+
+def roc_auc(df: DataFrame, label: str = config.LABEL, score: str = "probability", by: tuple[str, ...] = (),
+            rows_per_bucket: int = 100_000) -> DataFrame:
+    """Exact area under the ROC curve per group: the share of (positive, negative) pairs
+    in which the positive scores higher, ties counting half. NULL if a class is absent.
+    Returns ``*by, n_rows, positives, auc``.
+    """
+    by = list(by)
+    ranked = _ranked_scores(df.withColumn(score, nan_to_null(F.col(score).cast("double"))), label, score, by, rows_per_bucket)
     credit = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)
     agg = ranked.groupBy(*by).agg(
         F.sum(F.col("_pos") + F.col("_neg")).alias("n_rows"), F.sum("_pos").alias("positives"),
@@ -68,6 +72,41 @@ def roc_auc(df: DataFrame, label: str = config.LABEL, score: str = "probability"
     return agg.select(*by, F.col("n_rows").cast("long"), F.col("positives").cast("long"), auc.alias("auc"))
 
 
+NORMAL_95 = 1.96  # standard errors to either side of a 95 % interval
+
+
+def auc_difference(df: DataFrame, first: str, second: str, label: str = config.LABEL, rows_per_bucket: int = 100_000) -> DataFrame:
+    """How much better the score ``first`` ranks the same rows than ``second``, with a 95 % interval.
+
+    The variance follows from how far the two scores place each positive among the negatives, and
+    each negative among the positives, differently. One row: ``n_rows``, ``positives``,
+    ``first_auc``, ``second_auc``, ``difference``, ``std_error``, ``lower`` and ``upper``; NULL where
+    a class is absent or, for the last three, has a single row. Rows without a label or a score don't count.
+    """
+    y = F.col(label)
+    rows = df.select(label, *(nan_to_null(F.col(c).cast("double")).alias(c) for c in (first, second))).dropna()
+    totals = rows.agg(F.count_if(y == 1).alias("p"), F.count_if(y == 0).alias("n")).first()
+    positives, negatives = totals["p"], totals["n"]
+    for name in (first, second):
+        ranked = _ranked_scores(rows, label, name, [], rows_per_bucket)
+        above = F.try_divide(F.col("_neg_below") + F.col("_neg") / 2, F.lit(float(negatives)))
+        below = F.try_divide(F.lit(positives) - F.col("_pos_below") - F.col("_pos") / 2, F.lit(float(positives)))
+        rows = rows.join(ranked.select(name, above.alias(f"_{name}_above"), below.alias(f"_{name}_below")), name)
+
+    def placed(name: str) -> Column:
+        return F.when(y == 1, F.col(f"_{name}_above")).when(y == 0, F.col(f"_{name}_below"))
+
+    moved = placed(first) - placed(second)
+    found = rows.agg(*(F.avg(F.when(y == 1, placed(name))).alias(f"{side}_auc") for side, name in (("first", first), ("second", second))),
+                     F.var_samp(F.when(y == 1, moved)).alias("v"), F.var_samp(F.when(y == 0, moved)).alias("w"))
+    error = F.sqrt(F.try_divide("v", F.lit(positives)) + F.try_divide("w", F.lit(negatives)))
+    error = F.when(F.lit(min(positives, negatives) > 1), error)
+    found = found.withColumns({"difference": F.col("first_auc") - F.col("second_auc"), "std_error": error})
+    return found.select(F.lit(positives + negatives).cast("long").alias("n_rows"), F.lit(positives).cast("long").alias("positives"),
+                        "first_auc", "second_auc", "difference", "std_error", (F.col("difference") - NORMAL_95 * F.col("std_error")).alias("lower"),
+                        (F.col("difference") + NORMAL_95 * F.col("std_error")).alias("upper"))
+
+
 def confusion_counts(df: DataFrame, label: str = config.LABEL, prediction: str = "prediction",
                      by: tuple[str, ...] = ()) -> DataFrame:
     y, p = F.col(label), F.col(prediction)

@@ -7,13 +7,15 @@ training, matrix export and evaluation read that table instead of recomputing it
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline import config
 from riskline.operators import clean, encode, metrics, model, split
+from riskline.operators.order import numbered
 from riskline.plans import layers
-from riskline.session import work_path
+from riskline.session import checkpointed, work_path
 from riskline.functions import vectors
 from riskline.sources import capture, matrix, report, store, tables
 
@@ -203,9 +205,9 @@ def train_evaluate_gate(spark: SparkSession, data_dir: str, model_name: str = "c
     return gated
 
 
-def candidate_vs_serving(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    """Compare the candidate with the model in service on the same held-out applicants, those
-    that the service has scored; its latest answer to each counts."""
+def _scored_by_both(spark: SparkSession, data_dir: str, rounds: int) -> DataFrame:
+    """Held-out applicants that the service has scored: key, label, ``candidate`` and ``serving``
+    (its latest answer)."""
     prepared, spec, fitted = _train(spark, data_dir, rounds=rounds)
     # Copies of an applicant's row may lie on both sides of the split; then it is not held out.
     held_out = prepared.groupBy(spec.key).agg(F.every(F.col("split") == "test").alias("held_out")).where("held_out").select(spec.key)
@@ -214,7 +216,12 @@ def candidate_vs_serving(spark: SparkSession, data_dir: str, rounds: int = ROUND
     serving = tables.read_raw(spark, data_dir, "prediction_log").where(
         (F.col("scorer") == config.ENDPOINT) & (F.col("http_status") == 200) & F.col("probability").isNotNull()).groupBy(spec.key).agg(
         F.max_by("probability", F.struct("requested_at", "request_id")).alias("serving"))
-    scores = candidate.join(serving, spec.key).select(spec.label, F.explode(F.create_map(
+    return candidate.join(serving, spec.key)
+
+
+def candidate_vs_serving(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Compare the candidate with the model in service on the same held-out applicants."""
+    scores = _scored_by_both(spark, data_dir, rounds).select(config.LABEL, F.explode(F.create_map(
         F.lit("candidate"), "candidate", F.lit("serving"), "serving")).alias("model", "probability"))
     auc = metrics.roc_auc(scores, by=("model",))
     hits = metrics.precision_recall(metrics.classify(scores), by=("model",))
@@ -223,6 +230,44 @@ def candidate_vs_serving(spark: SparkSession, data_dir: str, rounds: int = ROUND
         F.coalesce(F.col("auc") >= config.MIN_AUC, F.lit(False)).alias("passed"))
 
 
+def candidate_auc_interval(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Whether the candidate ranks the same held-out applicants better than the model in service,
+    or only seems to by chance: the difference of their AUCs with a 95 % interval."""
+    found = metrics.auc_difference(checkpointed(_scored_by_both(spark, data_dir, rounds)), "candidate", "serving")
+    return found.select(F.col("n_rows").alias("n_applicants"), "positives", F.col("first_auc").alias("candidate_auc"), F.col("second_auc").alias("serving_auc"),
+                        F.col("difference").alias("auc_difference"), "std_error", "lower", "upper", F.coalesce(F.col("lower") > 0, F.lit(False)).alias("better"))
+
+
+def _calibration_parts(prepared: DataFrame, spec: encode.FeatureSpec) -> DataFrame:
+    """Prepared rows with ``part``: test rows are dealt within their class, by turns in the order of
+    their identity, to ``calibrate`` and ``check``."""
+    test = numbered(prepared.where("split = 'test'"), spec.label, "_row_id")
+    starts = test.groupBy(spec.label).agg(F.min("at").alias("_start"))
+    turn = (F.col("at") - F.col("_start")) % 2
+    dealt = test.join(F.broadcast(starts), spec.label).withColumn("part", F.when(turn == 0, "calibrate").otherwise("check")).drop("at", "_start")
+    return dealt.unionByName(prepared.where("split = 'train'").withColumn("part", F.lit("train")))
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Scores as real default rates. Class weights raise the model's scores; half of the held-out
+    rows tell which rate stands behind each score, and the other half can check it.
+
+    The calibration, a rising step function with straight lines between its steps, is saved for
+    the model and loaded again like the model itself.
+    """
+    prepared, spec, fitted = _train(spark, data_dir, rounds=rounds)
+    rows = _calibration_parts(prepared, spec)
+    scored = checkpointed(model.score(rows, fitted, spec, keep=(spec.key, spec.label, "part")))
+    base = f"{store.versions(spark, model_base(spark, data_dir, 'candidate', rounds), model.COMPLETE)[-1]}/calibration"
+    if not store.versions(spark, base, "data/_SUCCESS"):
+        steps = scored.where("part = 'calibrate'").groupBy("probability_of_default").agg(
+            F.avg(spec.label).alias("rate"), F.count("*").cast("double").alias("n"))
+        IsotonicRegression(featuresCol="probability_of_default", labelCol="rate", weightCol="n").fit(steps).write().save(store.new_version(base))
+    calibration = IsotonicRegressionModel.load(store.versions(spark, base, "data/_SUCCESS")[-1])
+    return calibration.setPredictionCol("calibrated_probability").transform(scored).select(
+        spec.key, spec.label, "part", "probability_of_default", "calibrated_probability")
+
+
 # --- scoring --------------------------------------------------------------------------------
 
 def batch_score_applicants(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
