@@ -37,6 +37,16 @@ BUREAU = _struct([
     ("amt_credit_sum_overdue", _D), ("credit_type", _S), ("days_credit_update", _I), ("amt_annuity", _D),
 ])
 
+PREVIOUS_APPLICATIONS = _struct([
+    ("sk_id_prev", _L), ("sk_id_curr", _L), ("name_contract_type", _S), ("name_contract_status", _S), ("amt_application", _D),
+    ("amt_credit", _D), ("cnt_payment", _D), ("days_decision", _I),
+])
+
+POS_CASH_BALANCE = _struct([
+    ("sk_id_prev", _L), ("sk_id_curr", _L), ("months_balance", _I), ("cnt_instalment", _D), ("cnt_instalment_future", _D),
+    ("name_contract_status", _S), ("sk_dpd", _I), ("sk_dpd_def", _I),
+])
+
 _ENDPOINT_IO = _struct([("observed_content_type", _S), ("mode", _S), ("data", _S), ("encoding", _S)])
 
 CAPTURE_LOG = _struct([
@@ -74,6 +84,8 @@ BASELINE_STATS = _struct([
 RAW_TABLES = {
     "applications": APPLICATIONS,
     "bureau": BUREAU,
+    "previous_applications": PREVIOUS_APPLICATIONS,
+    "pos_cash_balance": POS_CASH_BALANCE,
     "capture_log": CAPTURE_LOG,
     "capture_store": CAPTURE_STORE,
     "prediction_log": PREDICTION_LOG,
