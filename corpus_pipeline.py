@@ -2,6 +2,11 @@
 
 ``run`` applies the stages in order. Each reads what the stage before it kept, from a Parquet
 table in the shared checkpoint folder, so a lost executor repeats only its own stage.
+
+Documents with a null text, or without a letter, have no language and go. Repeated rows are near copies of each
+other, so one stays. A stage that has nothing to learn from (no toxic or no clean label, no known
+language, no benchmark items) keeps every document. Further columns of the documents travel along until
+the last stage. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -22,7 +27,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those without a main language."""
-    return language.keep_identified(docs, language.fit_on_documents(docs))
+    model = language.fit_on_documents(docs)
+    return language.keep_identified(docs, model) if model.languages else docs
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
