@@ -308,7 +308,7 @@ def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
     files = capture_table(spark, data_dir).where(drift.is_jsonl())
     hour = 3600 * 1_000_000
     bounds = files.agg(F.min(F.unix_micros("file_modified")), F.max(F.unix_micros("file_modified"))).first()
-    base = store.lasting_path(spark, data_dir, "hourly_verdicts")
+    base = store.table_log_path(spark, data_dir, "capture_log", "hourly_verdicts")
 
     def logged() -> DataFrame:
         written = store.versions(spark, base)
@@ -316,10 +316,12 @@ def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     if bounds[0] is not None:
         first, last = (-(-b // hour) * hour for b in bounds)
-        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=first)
-        checks = replayed_checks(spark, data_dir, start, 1.0).where(F.unix_micros("check_time") <= last)
-        fresh = checks.join(logged().select("check_time"), "check_time", "left_anti")
-        fresh.select("check_time", "status", "batch", "rows_checked", "violations").write.parquet(store.new_version(base))
+        newest = logged().agg(F.max(F.unix_micros("check_time"))).first()[0]
+        first = first if newest is None else newest + hour
+        if first <= last:
+            start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=first)
+            checks = replayed_checks(spark, data_dir, start, 1.0).where(F.unix_micros("check_time") <= last)
+            checks.select("check_time", "status", "batch", "rows_checked", "violations").write.parquet(store.new_version(base))
     drifted = F.col("status") == "drift_detected"
     earliest = F.row_number().over(Window.partitionBy("batch", "status").orderBy("check_time")) == 1  # one file's few checks
     return logged().withColumn("retraining_due", drifted & earliest)

@@ -86,6 +86,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.stratified_split(gold).select(config.KEY, config.LABEL, "split")
 
 
+@store.lists_inputs_once
 def prepare(spark: SparkSession, data_dir: str, train_only_fit: bool = False,
             rare_share: float = RARE_SHARE) -> tuple[DataFrame, encode.FeatureSpec]:
     """Encode and split the gold rows; write the prepared table, the spec and the
@@ -148,6 +149,7 @@ def model_base(spark: SparkSession, data_dir: str, name: str, rounds: int = ROUN
     return store.result_path(spark, data_dir, "models", f"{name}_{rounds}_{_variant(rare_share=rare_share)}")
 
 
+@store.lists_inputs_once
 def _train(spark: SparkSession, data_dir: str, name: str = "candidate", force: bool = False,
            rounds: int = ROUNDS, rare_share: float = RARE_SHARE) -> tuple[DataFrame, encode.FeatureSpec, object]:
     """Prepare and fit the model ``name`` and save it. If any run has saved it for the present
@@ -163,6 +165,7 @@ def _train(spark: SparkSession, data_dir: str, name: str = "candidate", force: b
     return prepared, spec, fitted
 
 
+@store.lists_inputs_once
 def trained_model(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, rare_share: float = RARE_SHARE):
     """The saved candidate model of this input with its spec and inputs (trained on first use)."""
     base = model_base(spark, data_dir, "candidate", rounds, rare_share)
@@ -178,6 +181,7 @@ def train_gbt_classifier(spark: SparkSession, data_dir: str, rounds: int = ROUND
     return model.score(train_rows, fitted, spec, output="probability", keep=(spec.key, spec.label))
 
 
+@store.lists_inputs_once
 def train_evaluate_gate(spark: SparkSession, data_dir: str, model_name: str = "candidate",
                         retrain: bool = False, rounds: int = ROUNDS) -> DataFrame:
     """Prepare, train, score the hold-out, compute AUC, precision and recall, and gate.
@@ -248,6 +252,7 @@ def _calibration_parts(prepared: DataFrame, spec: encode.FeatureSpec) -> DataFra
     return dealt.unionByName(prepared.where("split = 'train'").withColumn("part", F.lit("train")))
 
 
+@store.lists_inputs_once
 def calibrated_scores(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Scores as real default rates. Class weights raise the model's scores; half of the held-out
     rows tell which rate stands behind each score, and the other half can check it.
@@ -270,6 +275,7 @@ def calibrated_scores(spark: SparkSession, data_dir: str, rounds: int = ROUNDS)
 
 # --- scoring --------------------------------------------------------------------------------
 
+@store.lists_inputs_once
 def batch_score_applicants(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Score every gold applicant with the saved model, add a risk level, and append the
     input vectors and outputs to the capture store."""
@@ -289,6 +295,7 @@ def batch_score_applicants(spark: SparkSession, data_dir: str, rounds: int = ROU
     return out
 
 
+@store.lists_inputs_once
 def score_new_applicants(spark: SparkSession, data_dir: str, applicants: DataFrame, history: DataFrame,
                          rounds: int = ROUNDS, rare_share: float = config.RARE_SHARE) -> DataFrame:
     """Score raw applicants that training never saw, with their raw credit history.

@@ -13,11 +13,13 @@ import json
 import time
 import uuid
 from collections.abc import Callable
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
 from importlib.resources import files
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskline.session import checkpoint_dir, folder_tag
 from riskline.sources.tables import table_path
@@ -48,16 +50,41 @@ def code_state() -> str:
     return " ".join(source_digest(files("riskline") / name) for name in ("functions", "operators", "plans", "sources", "streaming"))
 
 
+_listed: ContextVar[dict[str, str] | None] = ContextVar("listed", default=None)
+
+
+def lists_inputs_once(job: Callable) -> Callable:
+    """For jobs that ask for several stored results: each input table is listed once, when first needed."""
+    @wraps(job)
+    def run(*args, **options):
+        if _listed.get() is not None:  # within another such job
+            return job(*args, **options)
+        token = _listed.set({})
+        try:
+            return job(*args, **options)
+        finally:
+            _listed.reset(token)
+
+    return run
+
+
+def table_state(spark: SparkSession, path: str) -> str:
+    """A digest of a table's file names, sizes and modification times. Spark lists and adds up the
+    files, so a table of very many doesn't pass through Python."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime").cast("decimal(38,0)")
+    return " ".join(map(str, files.agg(F.count("*"), F.sum(mark)).first()))
+
+
 def input_state(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
-    """A digest of the code and of the tables' file names, sizes and modification times."""
-    found = [code_state()]
-    for name in names:
-        path, system = _path_and_system(spark, table_path(data_dir, name))
-        listed = system.listFiles(path, True)
-        while listed.hasNext():
-            file = listed.next()
-            found.append(f"{name}/{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+    """A digest of the code and of the state of the tables."""
+    known, found = _listed.get(), [code_state()]
+    for path in (table_path(data_dir, name) for name in sorted(names)):
+        state = (known or {}).get(path) or table_state(spark, path)
+        if known is not None:
+            known[path] = state
+        found.append(f"{path.rpartition('/')[2]} {state}")
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()[:12]
 
 
 def result_path(spark: SparkSession, data_dir: str, *parts: str, inputs: tuple[str, ...] = MODEL_INPUTS) -> str:
@@ -84,6 +111,16 @@ def versions(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> list[s
     return [f"{base}/{name}" for name in names if not marker or system.exists(_path_and_system(spark, f"{base}/{name}/{marker}")[0])]
 
 
+def _files(spark: SparkSession, path: str) -> set[tuple[str, int]]:
+    """Path and modification time of each file of a table."""
+    hadoop, system = _path_and_system(spark, path)
+    listed, found = system.listFiles(hadoop, True), set()
+    while listed.hasNext():
+        file = listed.next()
+        found.add((file.getPath().toUri().getPath(), file.getModificationTime()))
+    return found
+
+
 def table_stream_path(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
     """Where a stream over the files of a table goes on, its checkpoints below ``checkpoints``.
 
@@ -93,21 +130,30 @@ def table_stream_path(spark: SparkSession, data_dir: str, table: str, name: str)
     base = lasting_path(spark, data_dir, "table_streams", name, hashlib.sha1(code_state().encode()).hexdigest()[:12])
     begun = versions(spark, base, marker="")
     if begun:
-        path, system = _path_and_system(spark, table_path(data_dir, table))
-        listed, present = system.listFiles(path, True), set()
-        while listed.hasNext():
-            file = listed.next()
-            present.add((file.getPath().toUri().getPath(), file.getModificationTime()))
         logs, system = _path_and_system(spark, f"{begun[-1]}/checkpoints/*/sources/0/*")
         if not system.globStatus(logs):
             return begun[-1]
         lines = spark.read.text(logs.toString()).where("value like '{%'").distinct().collect()
         read = [json.loads(line.value) for line in lines]
+        present = _files(spark, table_path(data_dir, table))
         if all((unquote(urlparse(file["path"]).path), file["timestamp"]) in present for file in read):
             return begun[-1]
     return new_version(base)
 
 
+def table_log_path(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
+    """Where a log about a table goes on while files are only added. Once a file that it is about has
+    changed or gone, a new log begins."""
+    base, present = lasting_path(spark, data_dir, "table_logs", name), _files(spark, table_path(data_dir, table))
+    begun = versions(spark, base, marker="")
+    known = versions(spark, f"{begun[-1]}/about") if begun else []
+    about = {(r.path, r.modified) for r in spark.read.parquet(known[-1]).collect()} if known else set()
+    path = begun[-1] if begun and about <= present else new_version(base)
+    if about != present:
+        spark.createDataFrame(sorted(present), "path string, modified long").coalesce(1).write.parquet(new_version(f"{path}/about"))
+    return f"{path}/log"
+
+
 def stored_table(spark: SparkSession, base: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The newest complete table below ``base``; if there is none, ``build`` it and write it."""
     if not versions(spark, base):

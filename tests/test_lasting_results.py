@@ -231,3 +231,26 @@ def test_results_of_other_code_are_not_found(spark, sf001, tmp_path, monkeypatch
     assert store.result_path(spark, sf001, "gold") == path
     monkeypatch.setattr(store, "code_state", lambda: "other")
     assert store.result_path(spark, sf001, "gold") != path
+
+
+def test_verdicts_of_a_replaced_log(spark, tables):
+    folder = tables("replaced")
+    before = monitoring.verdict_history(spark, folder).count()
+    assert tables("replaced", files=3) == folder  # the same lines in other files
+    times = [r.check_time for r in monitoring.verdict_history(spark, folder).collect()]
+    assert len(times) == len(set(times)) == before
+
+
+def test_inputs_are_listed_once_per_job(spark, tables, monkeypatch):
+    folder, listed, state = tables("listed"), [], store.table_state
+    monkeypatch.setattr(store, "table_state", lambda session, path: listed.append(path) or state(session, path))
+    training.train_evaluate_gate(spark, folder, rounds=2)
+    assert sorted(listed) == sorted(f"{folder}/{name}.parquet" for name in store.MODEL_INPUTS)
+
+
+def test_answers_of_another_model_do_not_mix(spark, tables):
+    folder = tables("answers")
+    for rounds in (2, 4):
+        answers = {r.event_id: r.probability_of_default for r in capture_streams.score_request_stream(spark, folder, rounds).collect()}
+        expected = {r.event_id: r.replay_probability for r in baselines.score_capture_lines(spark, folder, rounds).collect()}
+        assert answers == pytest.approx(expected)
