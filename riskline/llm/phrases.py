@@ -12,33 +12,49 @@ the memory of a task doesn't grow with the number of frequent phrases.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskline.llm.shared import numbered, read, written
+from riskline.llm.shared import read
+from riskline.operators.order import numbered
 from riskline.session import checkpointed
 
 LEAST = 100  # occurrences of a frequent phrase
 LONGEST = 5  # words
 FIRST = 2000  # phrases that each language is reported with
 INSIDE = 100  # per cent of a phrase's occurrences within one longer phrase that make it redundant
+PARTS = 256  # of a language's phrases that are ranked apart before all are
 SHARD = 1_000_000  # words or phrases that go to all tasks at once
-BLOCK = 8_000_000  # characters of text that are taken apart together
-
-_KEY = [f"w{i}" for i in range(1, LONGEST + 1)]  # word numbers of a phrase, 0 after its last
+BLOCK = 4_000_000  # characters of text that are taken apart together
 
 # Per byte of UTF-8: its lower case, and whether it belongs to a word (0), parts words (1) or ends a piece (2).
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _ROLE = np.array([2 if byte in b".,;:!?\n\v\f\r" else 1 if byte in b" \t" else 0 for byte in range(256)], np.uint8)
 
-_WORDS = "lang string, words array<string>, counts array<long>, numbers array<int>, positions array<int>"
-_STATES = "numbers array<int>, states array<long>"
+# A block's words and rows of numbers are packed, so that Spark stores and passes on few bytes.
+_WORDS = "lang string, words binary, counts binary, numbers binary, positions binary"
+_STATES = "numbers binary, states binary"
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _packed(values: np.ndarray | str) -> bytes:
+    return zstandard.compress(values.encode() if isinstance(values, str) else values.tobytes(), 1)
+
+
+def _unpacked(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed.as_buffer()), kind)
+
+
+def _words_of(packed: pa.BinaryScalar) -> list[str]:
+    return zstandard.decompress(packed.as_buffer()).decode().split(" ")
 
 
 def _taken_apart(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -67,9 +83,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first = _taken_apart(texts)
         order = words.indices.to_numpy().astype(np.int32)
         counts = np.bincount(order, minlength=len(words.dictionary))
-        columns = [lang], [words.dictionary], [counts], [np.zeros(len(counts), np.int32)], [_with_breaks(order + 1, first)]
-        kinds = pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "words", "counts", "numbers", "positions"])
+        packed = map(_packed, (" ".join(words.dictionary.to_pylist()), counts, np.zeros(len(counts), np.int32), _with_breaks(order + 1, first)))
+        return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), *(pa.array([p], pa.binary()) for p in packed)],
+                                          ["lang", "words", "counts", "numbers", "positions"])
 
     for batch in batches:
         waiting: dict[str, tuple[list[str], int]] = {}
@@ -82,11 +98,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (block(lang, texts) for lang, (texts, _) in waiting.items())
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a block; the empty word stands for all."""
+    for batch in batches:
+        for lang, words, counts in zip(batch.column("lang"), batch.column("words"), batch.column("counts")):
+            counts = _unpacked(counts, np.int64)
+            if len(counts):
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * (len(counts) + 1), pa.string()), pa.array([*_words_of(words), ""], pa.string()),
+                                                  pa.array(np.append(counts, counts.sum()))], ["lang", "word", "f"])
+
+
 class Trie:
-    """Phrases of equal length as a double array: the child of ``state`` by ``symbol`` lies at
-    ``base[state] + symbol`` and is one if ``check`` there is ``state``. State 0 is no phrase, 1 the root."""
+    """Numbered phrases of equal length as a double array: the child of ``state`` by ``symbol`` lies
+    at ``base[state] + symbol`` and is one if ``check`` there is ``state``. 1 is the root."""
 
-    def __init__(self, phrases: np.ndarray):
+    def __init__(self, phrases: np.ndarray, numbers: np.ndarray):
         self.words = np.unique(phrases)  # in order; a word's symbol is its place, from 1
         symbols = np.searchsorted(self.words, phrases) + 1
         reach = len(self.words) + 1
@@ -106,15 +132,16 @@ class Trie:
                 self.base[parent] = at - own[0]
                 self.check[self.base[parent] + own] = parent
             states = self.base[states] + symbols[:, level].astype(np.int64)
+        self.numbers = np.zeros(len(self.check), np.int64)  # of the phrases that end in a state
+        self.numbers[states] = numbers
 
     def _room(self, offsets: np.ndarray, at: int, reach: int, window: int = 1024) -> int:
         """The first free place from ``at`` for children that lie ``offsets`` apart."""
         while True:
-            short = at + window + 2 * reach - len(self.check)
-            if short > 0:
-                short += len(self.check)
-                self.base = np.append(self.base, np.zeros(short, np.int32))
-                self.check = np.append(self.check, np.full(short, -1, np.int32))
+            if at + window + 2 * reach > len(self.check):
+                more = at + window + 2 * reach
+                self.base = np.append(self.base, np.zeros(more, np.int32))
+                self.check = np.append(self.check, np.full(more, -1, np.int32))
             free = self.check[at:at + window] < 0
             for offset in offsets[1:]:
                 free &= self.check[at + offset:at + offset + window] < 0
@@ -122,16 +149,19 @@ class Trie:
                 return at + int(free.argmax())
             at += window
 
-    def accepted(self, numbers: np.ndarray) -> np.ndarray:
-        """For each position the state of the phrase that begins there, 0 if it is not in the trie."""
-        places = np.minimum(np.searchsorted(self.words, numbers), len(self.words) - 1)
-        symbols = np.where(self.words[places] == numbers, places + 1, 0)
-        states = np.ones(len(numbers), np.int64)
+    def accepted(self, words: np.ndarray) -> np.ndarray:
+        """For each position the number of the phrase that begins there, 0 if the trie has none."""
+        places = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        symbols = np.append(np.where(self.words[places] == words, places + 1, 0), np.zeros(self.length, np.int64))
+        alive, states = np.arange(len(words)), np.ones(len(words), np.int64)
         for step in range(self.length):
-            ahead = np.append(symbols[step:], np.zeros(step, np.int64))
+            ahead = symbols[alive + step]
             slots = self.base[states] + ahead
-            states = np.where((self.check[slots] == states) & (ahead > 0), slots, 0)
-        return states
+            found = (self.check[slots] == states) & (ahead > 0)
+            alive, states = alive[found], slots[found]
+        numbers = np.zeros(len(words), np.int64)
+        numbers[alive] = self.numbers[states]
+        return numbers
 
 
 def _shards(df: DataFrame, build: Callable[[DataFrame], object]) -> Iterator[object]:
@@ -140,19 +170,29 @@ def _shards(df: DataFrame, build: Callable[[DataFrame], object]) -> Iterator[obj
         yield df.sparkSession.sparkContext.broadcast(build(df.where(F.col("at").between(first, first + SHARD - 1))))
 
 
+def _passed(blocks: DataFrame, steps: Iterator[Step], schema: str, last: Step, result: str) -> DataFrame:
+    """``blocks`` after each of ``steps``, then ``last``. What one step leaves is stored before the
+    next, so only one shard is in memory at a time; the last two run together."""
+    step = next(steps, None)
+    for following in steps:
+        blocks, step = checkpointed(blocks.mapInArrow(step, schema)), following
+    return blocks.mapInArrow((lambda batches: last(step(batches))) if step else last, result)
+
+
 def _numbers(df: DataFrame) -> dict[tuple[str, str], int]:
-    return {(lang, word): number for lang, word, number in df.select("lang", "word", "at").toPandas().itertuples(index=False)}
+    return {(lang, word): at + 1 for lang, word, at in df.select("lang", "word", "at").toPandas().itertuples(index=False)}
 
 
-def _known(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _known(shared) -> Step:
     """Give the words of each block the numbers that a shard has for them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = []
             for lang, words, before in zip(batch.column("lang").to_pylist(), batch.column("words"), batch.column("numbers")):
-                found = np.fromiter((shared.value.get((lang, word), -1) for word in words.values.to_pylist()), np.int32, len(words)) + 1
-                numbers.append(np.maximum(found, before.values.to_numpy()))
-            yield batch.set_column(batch.schema.get_field_index("numbers"), "numbers", pa.array(numbers, pa.list_(pa.int32())))
+                before = _unpacked(before, np.int32)
+                found = [shared.value.get((lang, word), 0) for word in _words_of(words)][:len(before)]
+                numbers.append(_packed(np.maximum(np.array(found, np.int32), before)))
+            yield batch.set_column(batch.schema.get_field_index("numbers"), "numbers", pa.array(numbers, pa.binary()))
     return run
 
 
@@ -160,55 +200,54 @@ def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The frequent words of each block in their order, by number, with one 0 for all else between them."""
     for batch in batches:
         for numbers, positions in zip(batch.column("numbers"), batch.column("positions")):
-            found = np.append(0, numbers.values.to_numpy())[positions.values.to_numpy()].astype(np.int32)
+            found = np.append(np.int32(0), _unpacked(numbers, np.int32))[_unpacked(positions, np.int32)]
             found = found[(found > 0) | (np.append(0, found[:-1]) > 0)]
-            yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.int32())), pa.array([np.zeros(len(found), np.int64)], pa.list_(pa.int64()))],
-                                             ["numbers", "states"])
+            yield _state_row(found, np.empty(0, np.int64))  # none noted yet
+
+
+def _state_row(words: np.ndarray, states: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([_packed(a)], pa.binary()) for a in (words, states)], ["numbers", "states"])
+
+
+def _state_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for words, states in zip(batch.column("numbers"), batch.column("states")):
+            words, states = _unpacked(words, np.int32), _unpacked(states, np.int64)
+            yield words, states if len(states) else np.zeros(len(words), np.int64)
 
 
-def _advanced(shared, shard: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Note which positions of each block begin a phrase of one shard."""
+def _advanced(shared) -> Step:
+    """Note the phrases of one shard at the positions of each block where they begin."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for numbers, states in zip(batch.column(0), batch.column(1)):
-                own = shared.value.accepted(numbers.values.to_numpy())
-                states = np.where(own > 0, own + (shard << 32), states.values.to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array([numbers.values], pa.list_(pa.int32())), pa.array([states], pa.list_(pa.int64()))],
-                                                 ["numbers", "states"])
+        for words, states in _state_rows(batches):
+            yield _state_row(words, np.maximum(states, shared.value.accepted(words)))
     return run
 
 
-def _counted(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often each phrase of ``length`` words occurs in a block, if both its parts one word shorter are frequent."""
+def _counted(length: int) -> Step:
+    """How often a noted phrase goes on by each word, where the phrase that begins one word later is noted too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for numbers, states in zip(batch.column(0), batch.column(1)):
-                numbers, states = numbers.values.to_numpy(), states.values.to_numpy()
-                places = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
-                heads = np.unique(states[places], return_inverse=True)[1]
-                codes, where, which = np.unique(heads << 32 | numbers[places + length - 1], return_index=True, return_inverse=True)
-                words = numbers[places[where][:, None] + np.arange(length)]
-                columns = [words[:, i] if i < length else np.zeros(len(words), np.int32) for i in range(LONGEST)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in columns] + [pa.array(np.bincount(which, minlength=len(codes)), pa.int64())],
-                                                 [*_KEY, "f"])
+        for words, states in _state_rows(batches):
+            places = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
+            codes, counts = np.unique(states[places] << 31 | words[places + length - 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes >> 31), pa.array((codes & 0x7FFFFFFF).astype(np.int32)), pa.array(counts)],
+                                             ["head", "next", "f"])
     return run
 
 
 def _frequent(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``words`` (an array of numbers) and ``f`` of every frequent phrase, single words included."""
-    single = words.select("at", (F.col("at") + 1).cast("int").alias("w1"), *(F.lit(0).alias(w) for w in _KEY[1:]), "f")
-    levels = [single]
+    levels = [words.select("at", F.array((F.col("at") + 1).cast("int")).alias("words"), "f")]
     for length in range(2, LONGEST + 1):
-        passed = texts
-        tries = _shards(levels[-1], lambda part, n=length - 1: Trie(part.select(*_KEY[:n]).toPandas().to_numpy(np.int64)))
-        for shard, trie in enumerate(tries):
-            passed = (written(passed) if shard else passed).mapInArrow(_advanced(trie, shard), _STATES)
-        counts = passed.mapInArrow(_counted(length), ", ".join(f"{w} int" for w in _KEY) + ", f long")
-        levels.append(numbered(counts.groupBy(*_KEY).agg(F.sum("f").alias("f")).where(F.col("f") >= least), *_KEY))
-    found = levels[0].drop("at")
-    for level in levels[1:]:
-        found = found.unionByName(level.drop("at"))
-    return checkpointed(found.select(F.filter(F.array(*_KEY), lambda w: w > 0).alias("words"), "f"))
+        def trie(part: DataFrame) -> Trie:
+            rows = part.select("words", "at").toPandas()
+            return Trie(np.stack(rows.words).astype(np.int64), rows["at"].to_numpy() + 1)
+
+        counts = _passed(texts, map(_advanced, _shards(levels[-1], trie)), _STATES, _counted(length), "head long, next int, f long")
+        longer = checkpointed(counts.groupBy("head", "next").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
+        heads = levels[-1].select((F.col("at") + 1).alias("head"), "words")
+        levels.append(numbered(longer.join(heads, "head").select(F.concat("words", F.array("next")).alias("words"), "f"), "words"))
+    return checkpointed(reduce(DataFrame.unionByName, levels).drop("at"))
 
 
 def _cuts(words: Column) -> Column:
@@ -236,13 +275,13 @@ def mine(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     each time. Other columns are ignored. No words give no rows.
     """
     rows = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text"))
-    blocks = written(rows.where("text is not null").mapInArrow(_blocks, _WORDS))
-    counts = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f"))
-    words = checkpointed(numbered(counts.where(F.col("f") >= least), "lang", "word"))
-    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    for shard, known in enumerate(_shards(words, _numbers)):
-        blocks = (written(blocks) if shard else blocks).mapInArrow(_known(known), _WORDS)
-    frequent = _frequent(written(blocks.mapInArrow(_ordered, _STATES)), words, least)
+    blocks = checkpointed(rows.where("text is not null").mapInArrow(_blocks, _WORDS))
+    counts = blocks.mapInArrow(_word_counts, "lang string, word string, f long").groupBy("lang", "word").agg(F.sum("f").alias("f"))
+    counts = checkpointed(counts.where((F.col("f") >= least) | (F.col("word") == "")))
+    words = checkpointed(numbered(counts.where("word != ''"), "lang", "word"))
+    totals = counts.where("word = ''").select("lang", F.col("f").alias("n"))
+    texts = checkpointed(_passed(blocks, map(_known, _shards(words, _numbers)), _WORDS, _ordered, _STATES))
+    frequent = _frequent(texts, words, least)
 
     phrases = frequent.where(F.size("words") > 1).withColumnRenamed("f", "a")
     longer = phrases.where(F.size("words") > 2).select(F.explode(_parts(F.col("words"))).alias("words"), "a").groupBy("words").agg(F.max("a").alias("most"))
@@ -256,10 +295,13 @@ def mine(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     exact = {name: F.col(name).cast("decimal(19,0)") for name in "alrn"}  # products may pass 64 bits
     scored = cut.join(spelled, "words").join(totals, "lang").withColumn(
         "score", F.call_function("div", F.lit(1000) * exact["a"] * exact["n"], exact["l"] * exact["r"]))
-    lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("c"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return lowest.select("lang", "phrase", "a", "c.l", "c.r", "n", "c.score").withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= first).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    same = [F.first(c).alias(c) for c in ("lang", "phrase", "a", "n")]
+    lowest = scored.groupBy("words").agg(*same, F.min(F.struct("score", "cut", "l", "r")).alias("c"))
+    found = lowest.select("lang", "phrase", "a", "c.l", "c.r", "n", "c.score", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):  # the first of each part, then of those
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

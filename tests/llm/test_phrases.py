@@ -69,10 +69,8 @@ def test_trie_knows_its_phrases_only():
     rng = np.random.default_rng(3)
     for length in (1, 2, 4):
         known = np.unique(rng.integers(1, 60, (2000, length)) ** 2, axis=0)
-        trie = phrases.Trie(known)
+        trie = phrases.Trie(known, np.arange(len(known)) + 1)
         numbers = rng.integers(0, 60, 20_000) ** 2
         states = trie.accepted(numbers)
-        whole = {tuple(row) for row in known.tolist()}
-        expected = [tuple(numbers[i:i + length].tolist()) in whole for i in range(len(numbers))]
-        assert (states > 0).tolist() == expected
-        assert len(set(states[states > 0].tolist())) == len({tuple(numbers[i:i + length].tolist()) for i in np.flatnonzero(expected)})
+        whole = {tuple(row): i + 1 for i, row in enumerate(known.tolist())}
+        assert states.tolist() == [whole.get(tuple(numbers[i:i + length].tolist()), 0) for i in range(len(numbers))]
