@@ -50,9 +50,3 @@ def utc_hour_index(ts: Column | str) -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """Start of the UTC hour holding a timestamp."""
     return F.timestamp_micros(utc_hour_index(ts) * F.lit(_MICROS_PER_HOUR))
-
-
-def round_half_away(col: Column | str, places: int) -> Column:
-    """Round half away from zero (Spark's ``round``), for reports."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, places)

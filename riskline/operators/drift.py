@@ -216,7 +216,3 @@ def latest_file(capture: DataFrame) -> DataFrame:
 def latest_batch(capture: DataFrame) -> DataFrame:
     """Every line of the newest capture file (a one-row broadcast semi-join)."""
     return capture.join(F.broadcast(latest_file(capture).select("capture_file")), "capture_file", "left_semi")
-
-
-def day_key() -> Column:
-    return utc_day("inference_time").alias("day")
