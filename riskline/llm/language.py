@@ -50,12 +50,18 @@ class _Likelihoods(dict):
     def __init__(self, model: Model):
         super().__init__()
         self.model, self.table = model, np.empty((MEMO_ENTRIES, len(model.languages)))
-
-    def __missing__(self, word: str) -> int:
-        row = sum(self.model.rows.get(gram, self.model.unknown) for gram in trigrams(word))
-        self[word] = number = len(self)
-        self.table[number] = np.exp(np.maximum(row - row.max(), -50.0))
-        return number
+        self.place = {gram: i for i, gram in enumerate(model.rows, 1)}  # 0 is the unknown trigram
+        self.by_language = np.stack([model.unknown, *model.rows.values()], axis=1)
+
+    def learn(self, words: list[str]) -> None:
+        """Add words that have no row yet, all at once."""
+        grams = [trigrams(word) for word in words]
+        places = np.array([self.place.get(gram, 0) for some in grams for gram in some])
+        owners = np.repeat(np.arange(len(words)), [len(some) for some in grams])
+        rows = np.stack([np.bincount(owners, likelihood[places]) for likelihood in self.by_language], axis=1)
+        first = len(self)
+        self.table[first:first + len(words)] = np.exp(np.maximum(rows - rows.max(axis=1, keepdims=True), -50.0))
+        self.update(zip(words, range(first, first + len(words))))
 
     def of(self, words: list[str]) -> np.ndarray:
         parts = []
@@ -63,6 +69,8 @@ class _Likelihoods(dict):
             if len(self) > MEMO_ENTRIES // 2:
                 self.clear()
             part = words[start:start + MEMO_ENTRIES // 2]
+            if new := [word for word in set(part) if word not in self]:
+                self.learn(new)
             parts.append(self.table[np.fromiter(map(self.__getitem__, part), np.int64, len(part))])
         return np.concatenate(parts)
 
