@@ -78,6 +78,19 @@ def test_model_save_load_scores_identically(spark, tmp_path):
     assert spec2.features == spec.features and os.path.isdir(path)
 
 
+def test_trees_see_the_dummies_of_a_category_as_one_feature(spark):
+    # 50 levels; only applicants with one of the last two default.
+    rows = [(i, int(i % 50 >= 48), float(i % 7), f"level {i % 50:02}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "sk_id_curr long, target int, x double, c string")
+    spec = encode.fit_spec(df)
+    encoded = encode.one_hot(df, spec)
+    fitted = model.train(encoded, spec, rounds=3)
+    assert fitted.stages[-1].numFeatures == 3  # x and 49 dummies, at most 31 in a feature
+    scored = model.score(encoded, fitted, spec, keep=("target",), output="p").groupBy("target").agg(F.min("p").alias("low"), F.max("p").alias("high"))
+    found = {r.target: r for r in scored.collect()}
+    assert found[0].high < 0.5 < found[1].low
+
+
 def test_ingest_stream_from_json_capture_files(spark, sf001, tmp_path):
     from riskline.sources import capture
     store = str(tmp_path / "capture")
