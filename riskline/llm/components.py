@@ -18,6 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the long columns ``a`` and ``b``; loops and repeats do no harm. Each pass
     hangs every node's larger, then its smaller neighbours under the smallest one, until
     only stars are left. The number of passes grows with the logarithm of the longest path.
+    The joins of a pass are merge joins: tables sent to all tasks go through the driver, where
+    those of many passes would pile up.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, seen = checkpointed(edges), None
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = state
         both = edges.union(edges.select("b", "a"))
         lows = _minimum(both).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = large.join(_minimum(large), "a")
+        large = both.where("b > a").join(lows.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        small = large.join(_minimum(large).hint("merge"), "a")
         edges = checkpointed(small.select("a", F.col("low").alias("b")).union(
             small.where("b != low").select("b", "low")).distinct())

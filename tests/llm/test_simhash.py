@@ -65,6 +65,15 @@ def test_components_of_paths_and_stars(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 150)}}
 
 
+def test_component_passes_send_no_table_through_the_driver(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # a larger one is an error
+    try:
+        assert {r.component for r in components.connected_components(edges).collect()} == {0}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(300))  # invented
     rows = [(1, text, "x", 0), (2, text, "y", 1), (2, text, "y", 1), (3, "other words here now", None, 2),
