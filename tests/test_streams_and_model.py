@@ -86,6 +86,9 @@ def test_trees_see_the_dummies_of_a_category_as_one_feature(spark):
     encoded = encode.one_hot(df, spec)
     fitted = model.train(encoded, spec, rounds=3)
     assert fitted.stages[-1].numFeatures == 3  # x and 49 dummies, at most 31 in a feature
+    # Inputs known by name only, as a stored baseline lists them, are folded by the encoding that made them.
+    named = encode.FeatureSpec(spec.key, spec.label, spec.columns, [], {})
+    assert model.train(encoded, named, rounds=1, encoding=spec).stages[-1].numFeatures == 3
     scored = model.score(encoded, fitted, spec, keep=("target",), output="p").groupBy("target").agg(F.min("p").alias("low"), F.max("p").alias("high"))
     found = {r.target: r for r in scored.collect()}
     assert found[0].high < 0.5 < found[1].low
