@@ -5,7 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from riskline.operators import drift, encode, model
+from riskline.operators import drift, encode, model, trees
 from riskline.plans import monitoring
 from riskline.streaming import capture_streams
 from tests import oracle
@@ -122,3 +122,24 @@ def test_training_does_not_depend_on_input_partitioning(spark):
         out = model.score(enc, fitted, spec, keep=("sk_id_curr",), output="p")
         scores.append({r["sk_id_curr"]: r["p"] for r in out.collect()})
     assert scores[0] == scores[1]
+
+
+def test_trees_grow_alike_from_one_partition_and_from_many(spark, monkeypatch):
+    # Invented applicants: those with x above 24 in category "b" default.
+    df = spark.range(6000).select(F.col("id").alias("sk_id_curr"), (F.col("id") * 7 % 31).cast("double").alias("x"),
+                                  F.when(F.col("id") % 3 == 0, "b").otherwise("a").alias("c")).withColumn(
+        "target", F.expr("int(x > 24 and c = 'b')"))
+    spec = encode.fit_spec(df)
+    encoded = encode.one_hot(df, spec)
+    jobs = spark.sparkContext.statusTracker()
+    scores = []
+    for least in (10_000, 2_000):
+        monkeypatch.setattr(trees, "LEAST_ROWS", least)
+        monkeypatch.setattr(trees, "REBASED", 3)
+        spark.sparkContext.setJobGroup(f"rows {least}", "training")
+        fitted = model.train(encoded, spec, rounds=7)
+        if least == 10_000:  # one task grows all trees, so the number of jobs doesn't grow with the rounds
+            assert len(jobs.getJobIdsForGroup(f"rows {least}")) < 7 * 5
+        scores.append({tuple(r) for r in model.score(encoded, fitted, spec, keep=("sk_id_curr", "target")).collect()})
+    assert scores[0] == scores[1]
+    assert all((p > 0.5) == (target == 1) for _, target, p in scores[0])
