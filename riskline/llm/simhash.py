@@ -132,6 +132,17 @@ def _with_keys(vertices: DataFrame, every: bool) -> DataFrame:
     return vertices.select("node", "fingerprint").mapInArrow(run, "key long, node long, bits long")
 
 
+def links(vertices: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of nodes whose fingerprints differ in at most three bits.
+
+    A fingerprint has many keys, which Spark's estimate of their size doesn't count. So it is told not
+    to send them to all tasks through the driver, whose memory they would fill.
+    """
+    filed, sought = _with_keys(vertices, False).alias("f"), _with_keys(vertices, True).alias("s")
+    near = F.expr(f"f.key = s.key and f.node < s.node and bit_count(f.bits ^ s.bits) <= {MAX_BITS}")
+    return filed.join(sought.hint("merge"), near).select(F.col("f.node").alias("a"), F.col("s.node").alias("b"))
+
+
 def link_components(prints: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest ``doc_id`` reachable over links of at most three bits.
 
@@ -140,10 +151,7 @@ def link_components(prints: DataFrame) -> DataFrame:
     """
     prints = checkpointed(prints.select("doc_id", "fingerprint"))
     vertices = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    filed, sought = _with_keys(vertices, False).alias("f"), _with_keys(vertices, True).alias("s")
-    near = F.expr(f"f.key = s.key and f.node < s.node and bit_count(f.bits ^ s.bits) <= {MAX_BITS}")
-    links = filed.join(sought, near).select(F.col("f.node").alias("a"), F.col("s.node").alias("b"))
-    groups = vertices.join(connected_components(links), "node", "left").select(
+    groups = vertices.join(connected_components(links(vertices)), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 

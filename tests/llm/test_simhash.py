@@ -74,6 +74,16 @@ def test_component_passes_send_no_table_through_the_driver(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_keys_are_not_sent_through_the_driver(spark):
+    vertices = spark.createDataFrame([(i, 7 << i) for i in range(20)], "node long, fingerprint long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # a larger one is an error
+    try:
+        found = {(r.a, r.b) for r in simhash.links(vertices).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {(a, b) for a in range(20) for b in range(a + 1, 20) if ((7 << a) ^ (7 << b)).bit_count() <= 3}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(300))  # invented
     rows = [(1, text, "x", 0), (2, text, "y", 1), (2, text, "y", 1), (3, "other words here now", None, 2),
