@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskline import config
 from riskline.functions import vectors
-from riskline.functions.numeric import utc_day, utc_hour_index
+from riskline.functions.numeric import nan_to_null, utc_day, utc_hour_index
 
 ACCEPTED_COLUMNS = ["event_id", "capture_file", "file_modified", "inference_time", "features", "n_values", "probability"]
 
@@ -32,17 +32,18 @@ def validate_lines(capture: DataFrame) -> DataFrame:
     """Every line with its rejection reason (NULL when valid), token count and parsed
     vector. Width is not checked here."""
     data = vectors.payload_text(F.col("capture_data"))
-    # Tokenise once; the reason, the count and the vector all read the same tokens.
-    split_lines = capture.select(
+    lines = capture.select(
         "event_id", "capture_file", "file_modified",
         F.col("event_metadata.inference_time").alias("inference_time"),
-        data.alias("data"), vectors.tokens(data).alias("_toks"),
+        data.alias("data"), vectors.plain_values(data).alias("_plain"),
         vectors.output_probability(F.col("capture_data")).alias("probability"))
-    return split_lines.select(
+    # A plain vector without a bad token is read as it is; tokens of all other texts are matched one by one.
+    plain, toks = ~F.exists("_plain", lambda v: v.isNull()), vectors.tokens("data")
+    return lines.select(
         "event_id", "capture_file", "file_modified", "inference_time", "data",
-        vectors.reason_from_tokens("data", "_toks").alias("reason"),
-        F.when(F.col("data").isNotNull(), F.size("_toks")).cast("int").alias("n_values"),
-        vectors.parse_tokens("_toks").alias("features"),
+        F.when(plain, F.lit(None)).otherwise(vectors.reason_from_tokens("data", toks)).alias("reason"),
+        F.when(F.col("data").isNotNull(), F.size(F.split("data", ",", -1))).cast("int").alias("n_values"),
+        F.when(plain, F.transform("_plain", nan_to_null)).otherwise(vectors.parse_tokens(toks)).alias("features"),
         "probability")
 
 

@@ -236,3 +236,15 @@ def test_parity_and_latency_operators(spark):
     log = spark.createDataFrame([("endpoint", 100.0), ("endpoint", 200.0), ("api", 600.0)], "scorer string, latency_ms double")
     got = {r["scorer"]: r["mean_latency_ms"] for r in metrics.latency_summary(log).collect()}
     assert got == {"endpoint": 150.0, "api": 600.0}
+
+
+def test_plain_vectors_are_read_like_any_other(spark):
+    """Invented vectors: a cast reads those of plain numbers, and finds the same bad tokens as the patterns do."""
+    texts = ["1,2.5,nan", "1.,.5,-0,+3e2,1E-3", "1e400", "1,,2", ",", ".", "+nan", "1e", "naN", "", " 1", "1d", "inf", "0x1", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "d string").select(
+        "d", vectors.plain_values("d").alias("plain"), vectors.rejection_reason("d").alias("reason"), vectors.parse_values("d").alias("values")).collect()
+    read = {r.d: r for r in rows if r.plain is not None}
+    assert set(read) == set(texts[:8]) | {""}
+    for r in read.values():
+        assert (None in r.plain) == (r.reason is not None)
+        assert str(r.plain) == str(r["values"])
