@@ -248,3 +248,18 @@ def test_plain_vectors_are_read_like_any_other(spark):
     for r in read.values():
         assert (None in r.plain) == (r.reason is not None)
         assert str(r.plain) == str(r["values"])
+
+
+def test_fill_values_of_any_size_reach_the_model(spark):
+    fills = {"a.b": 1e-300, "c": -0.1 - 0.2, "d": math.inf, "e": 7.0}
+    spec = encode.FeatureSpec("id", "y", list(fills), [], {}, fills)
+    rows = spark.createDataFrame([(None, None, None, None), (math.nan, math.nan, math.nan, 3), (1.5, -2.0, math.inf, 0)], "`a.b` double, c float, d double, e int")
+    found = [tuple(r) for r in rows.select(*encode.model_columns(spec)).collect()]
+    assert found == [tuple(fills.values()), (*list(fills.values())[:3], 3.0), (1.5, -2.0, math.inf, 0.0)]
+
+
+def test_median_passes_leave_out_columns_that_are_settled(spark):
+    """Made-up columns: one of two values is settled after the first pass, the other needs the final ranking."""
+    rows = spark.range(2001).select((F.col("id") % 2).alias("flag"), ((F.col("id") * 7919) % 2001).alias("spread"), F.lit(None).cast("double").alias("none"))
+    found = {r["column"]: (r["n_values"], r["median"]) for r in clean.exact_lower_medians(rows, rows.columns, buckets=4, final_rows=50).collect()}
+    assert found == {"flag": (2001, 0.0), "spread": (2001, 1000.0), "none": (0, None)}
